@@ -10,7 +10,7 @@ of the same record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import ingest_ts_ok
@@ -48,25 +48,31 @@ def unquote(field: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def parse_record(line: Column) -> Column:
-    """struct(reason, product_name, sale_price, ingest_timestamp_utc, ecommerce_name).
+def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``reason`` and the four fields parsed from column ``line``.
 
     reason is the first that applies of 'bad_quote', 'field_count',
     'bad_price', 'bad_timestamp', or NULL for a good record, whose fields are
-    then filled (empty fields are NULL).
+    then filled (empty fields are NULL). The steps are separate projections,
+    so each regex runs once per record.
     """
-    rec = strip_cr(line)
-    raw = split_fields(rec)
-    vals = [unquote(F.try_element_at(raw, F.lit(i))) for i in range(1, N_FIELDS + 1)]
-    name, price, ts, platform = vals
-    reason = (F.when(~rec.rlike(RECORD_SHAPE), F.lit("bad_quote"))
-              .when(F.size(raw) != N_FIELDS, F.lit("field_count"))
+    staged = df.withColumn("_rec", strip_cr(F.col(line)))
+    staged = staged.withColumn("_raw", split_fields(F.col("_rec")))
+    staged = staged.select(
+        "*", F.col("_rec").rlike(RECORD_SHAPE).alias("_shape"), F.size("_raw").alias("_n"),
+        *[unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(f"_f{i}")
+          for i in range(N_FIELDS)])
+    price, ts = F.col("_f1"), F.col("_f2")
+    reason = (F.when(~F.col("_shape"), F.lit("bad_quote"))
+              .when(F.col("_n") != N_FIELDS, F.lit("field_count"))
               .when(price.isNotNull() & ~price.rlike(PLAIN_NUMBER), F.lit("bad_price"))
               .when(ts.isNotNull() & ~ingest_ts_ok(ts), F.lit("bad_timestamp")))
-    good = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
-        F.when(good, name).alias("product_name"),
+    staged = staged.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    out = staged.select(
+        "*",
+        F.when(good, F.col("_f0")).alias("product_name"),
         F.when(good, price.try_cast("double")).alias("sale_price"),
         F.when(good, ts).alias("ingest_timestamp_utc"),
-        F.when(good, platform).alias("ecommerce_name"))
+        F.when(good, F.col("_f3")).alias("ecommerce_name"))
+    return out.drop("_rec", "_raw", "_shape", "_n", *[f"_f{i}" for i in range(N_FIELDS)])

@@ -18,7 +18,9 @@ resumes at the first uncommitted run.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,7 +37,7 @@ from tidemark.operators.incremental import (
 from tidemark.operators.latest import latest_per_key, lowest_price_first
 from tidemark.session import work_dir
 from tidemark.sources.landing import land_records, landing_records
-from tidemark.sources.tables import read_table, write_table
+from tidemark.sources.tables import read_markers, read_table, write_marker, write_table
 
 DEFAULT_DAY = dt.date(2025, 1, 1)
 
@@ -113,30 +115,46 @@ def plan_runs(runs: Sequence[tuple[int, dt.date]], stats: dict, mark) -> list[Ru
     return out
 
 
-def apply_runs(spark: SparkSession, target: DataFrame, rows: DataFrame,
-               plan: Sequence[RunResult], stats: dict, per_platform: bool = False) -> DataFrame:
-    """The table after applying the planned runs in order, as one plan."""
+def kept_rows(spark: SparkSession, rows: DataFrame, plan: Sequence[RunResult],
+              per_platform: bool = False) -> DataFrame:
+    """The rows each loaded run keeps, tagged with ``run_id``: strictly newer
+    than the run's mark, then the newest per key (or per key and platform)."""
     loaded = [r for r in plan if r.outcome == "loaded"]
-    if not loaded:
-        return target
-    marks = spark.createDataFrame(
-        [(r.run_id, r.ingest_date, r.mark_before) for r in loaded],
-        "run_id bigint, ingest_date date, mark timestamp_ntz")
-    days = sorted({r.ingest_date for r in loaded})
-    candidates = (rows.where(F.col("ingest_date").isin(days))
-                  .join(F.broadcast(marks), "ingest_date")
-                  .where(F.col(TS) > F.col("mark"))
-                  .select("run_id", *TABLE_COLUMNS))
+    # Each run reads only its own folder; folder and mark are literals, so
+    # the folder filter reaches the Parquet scan.
+    parts = [rows.where((F.col("ingest_date") == F.lit(r.ingest_date))
+                        & (F.col(TS) > F.lit(r.mark_before)))
+             .select(F.lit(r.run_id).cast("bigint").alias("run_id"), *TABLE_COLUMNS)
+             for r in loaded]
+    candidates = parts[0]
+    for p in parts[1:]:
+        candidates = candidates.unionByName(p)
     keys = ["run_id"] + (PAIR if per_platform else ["product_name_sha256"])
-    kept = latest_per_key(candidates, keys, TS,
+    return latest_per_key(candidates, keys, TS,
                           tie_break=[lowest_price_first(), F.col("product_name")])
+
+
+def merge_runs(target: DataFrame, kept: DataFrame, source_bound: int | None = None) -> DataFrame:
+    """The table after upserting the kept rows of several runs in run order.
+
+    A listing ends with the row of the last run that kept it; rows with a
+    NULL in the pair never match, so every one of them is appended.
+    """
     has_pair = F.col("product_name_sha256").isNotNull() & F.col("ecommerce_name").isNotNull()
-    # A listing ends with the row of the last run that kept it; rows with a
-    # NULL in the pair never match, so every one of them is appended.
     last = latest_per_key(kept.where(has_pair), PAIR, "run_id")
     source = last.unionByName(kept.where(~has_pair)).select(*TABLE_COLUMNS)
+    small = source_bound is not None and source_bound <= BROADCAST_SOURCE_ROWS
+    return upsert(target, source, PAIR, source_rows=source_bound if small else None)
+
+
+def apply_runs(spark: SparkSession, target: DataFrame, rows: DataFrame,
+               plan: Sequence[RunResult], stats: dict, per_platform: bool = False) -> DataFrame:
+    """The table after applying the planned runs in order, as one plan."""
+    loaded = [r for r in plan if r.outcome == "loaded"]
+    if not loaded:
+        return target
     bound = sum(stats[r.ingest_date][2] for r in loaded)
-    return upsert(target, source, PAIR, source_rows=bound if bound <= BROADCAST_SOURCE_ROWS else None)
+    return merge_runs(target, kept_rows(spark, rows, plan, per_platform), bound)
 
 
 def run_incremental(spark: SparkSession, obs: DataFrame, target: DataFrame, day: dt.date,
@@ -155,60 +173,92 @@ JOURNAL_SCHEMA = T.StructType([
     T.StructField("ingest_date", T.DateType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("mark_before", T.TimestampNTZType()),
-    T.StructField("version", T.StringType()),
+    T.StructField("mark_after", T.TimestampNTZType()),
 ])
 
 
 class Stopped(RuntimeError):
-    """Raised by ``replay`` when asked to stop after a number of commits."""
+    """Raised by ``replay`` when asked to stop after a number of runs."""
+
+
+def _journal(spark: SparkSession, state: str) -> list[dict]:
+    """Committed runs recorded under ``state``, in run order (empty before the
+    first commit). One small record per run: the schedule, not the data."""
+    entries = [json.loads(t) for t in read_markers(spark, os.path.join(state, "journal"))]
+    for e in entries:
+        e["ingest_date"] = dt.date.fromisoformat(e["ingest_date"])
+        for k in ("mark_before", "mark_after"):
+            e[k] = dt.datetime.fromisoformat(e[k]) if e[k] else None
+    return sorted(entries, key=lambda e: e["run_id"])
 
 
-def _journal(spark: SparkSession, state: str) -> list:
-    """Committed runs recorded under ``state`` (empty before the first commit)."""
-    try:
-        return spark.read.schema(JOURNAL_SCHEMA).parquet(
-            os.path.join(state, "journal")).orderBy("run_id").collect()
-    except AnalysisException:
-        return []
+def _commit(spark: SparkSession, state: str, run: RunResult, after, base: str | None,
+            delta: str | None) -> None:
+    record = {"run_id": run.run_id, "ingest_date": run.ingest_date.isoformat(),
+              "outcome": run.outcome,
+              "mark_before": run.mark_before.isoformat() if run.mark_before else None,
+              "mark_after": after.isoformat() if after else None, "base": base, "delta": delta}
+    write_marker(spark, os.path.join(state, "journal", f"run_{run.run_id:012d}.json"), json.dumps(record))
 
 
 def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
            runs: Sequence[tuple[int, dt.date]], state: str, per_platform: bool = False,
-           commit_every: int = 1, stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply ``runs`` in run_id order to ``initial``, committing each segment
-    of ``commit_every`` runs before the next starts.
-
-    ``state`` holds one folder per committed table version and a journal with
-    each run's outcome. Calling again with the same ``state`` resumes after
-    the last committed run; a run is never applied twice. Returns the final
-    table and the journal.
+           compact_every: int | None = None, stop_after: int | None = None
+           ) -> tuple[DataFrame, DataFrame]:
+    """Apply ``runs`` in run_id order to ``initial`` and return the final
+    table and the journal of run outcomes.
+
+    Each run is committed before the next starts: the rows it keeps are
+    written to a new folder under ``state/deltas`` and its outcome ('loaded',
+    'unchanged', 'failed'), marks, delta and base version are recorded in
+    ``state/journal``. A run's cost follows the size of its day, not of the
+    table. The table after run i is the base version merged with the deltas
+    up to i; it is compacted into a new base every ``compact_every`` runs and
+    at the end. Calling again with the same ``state`` resumes after the last
+    committed run, so no run is applied twice; ``stop_after`` stops after
+    that many runs, to exercise restarts. Nothing is ever overwritten: every
+    attempt writes folders of its own.
     """
     runs = sorted(runs)
+    attempt = uuid.uuid4().hex[:8]
     done = _journal(spark, state)
-    version = done[-1]["version"] if done else None
+    base = done[-1]["base"] if done else None
+    base_df = spark.read.parquet(base) if base else initial
+    mark = done[-1]["mark_after"] if done else table_mark(initial)
     last_id = done[-1]["run_id"] if done else None
     todo = [r for r in runs if last_id is None or r[0] > last_id]
-    current = spark.read.parquet(version) if version else initial
     stats = day_stats(rows, sorted({d for _, d in todo})) if todo else {}
-    mark = table_mark(current) if todo else None
     plan = plan_runs(todo, stats, mark)
-    commits = 0
-    for start in range(0, len(plan), commit_every):
-        segment = plan[start:start + commit_every]
-        if any(r.outcome == "loaded" for r in segment):
-            new = apply_runs(spark, current, rows, segment, stats, per_platform)
-            version = os.path.join(state, "versions", f"run_{segment[-1].run_id}")
-            write_table(new, version)
-            current = spark.read.parquet(version)
-        entries = [(r.run_id, r.ingest_date, r.outcome, r.mark_before, version) for r in segment]
-        spark.createDataFrame(entries, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(
-            os.path.join(state, "journal"))
-        commits += 1
-        if stop_after is not None and commits >= stop_after:
-            raise Stopped(f"stopped after run {segment[-1].run_id}")
-    journal = spark.read.schema(JOURNAL_SCHEMA).parquet(os.path.join(state, "journal")) \
-        if (done or plan) else spark.createDataFrame([], JOURNAL_SCHEMA)
-    return current, journal
+    pending = [e["delta"] for e in done if e["delta"] and e["base"] == base]
+
+    def compact():
+        nonlocal base, base_df, pending
+        if not pending:
+            return
+        kept = spark.read.parquet(*pending).select("run_id", *TABLE_COLUMNS)
+        new_base = os.path.join(state, "versions", f"{len(pending)}_{attempt}_{uuid.uuid4().hex[:8]}")
+        write_table(merge_runs(base_df, kept), new_base)
+        base, base_df, pending = new_base, spark.read.parquet(new_base), []
+
+    for i, run in enumerate(plan, start=1):
+        delta = None
+        if run.outcome == "loaded":
+            delta = os.path.join(state, "deltas", f"run_{run.run_id}_{attempt}")
+            write_table(kept_rows(spark, rows, [run], per_platform), delta)
+        after = stats[run.ingest_date][0] if run.outcome == "loaded" else run.mark_before
+        _commit(spark, state, run, after, base, delta)
+        if delta:
+            pending.append(delta)
+            if compact_every and len(pending) >= compact_every:
+                compact()
+        if stop_after is not None and i >= stop_after and i < len(plan):
+            raise Stopped(f"stopped after run {run.run_id}")
+    compact()
+    entries = _journal(spark, state)
+    journal = spark.createDataFrame(
+        [(e["run_id"], e["ingest_date"], e["outcome"], e["mark_before"], e["mark_after"])
+         for e in entries], JOURNAL_SCHEMA)
+    return base_df, journal
 
 
 def repair_keys(table: DataFrame) -> DataFrame:
@@ -298,14 +348,13 @@ def upsert_change_summary(spark: SparkSession, root: str, day: dt.date = DEFAULT
         unless_failed(n_target - hit_rows).alias("n_untouched"))
 
 
-def replay_load_schedule(spark: SparkSession, root: str, commit_every: int = 1) -> DataFrame:
+def replay_load_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Apply every requested run of the load schedule, in run_id order."""
     obs = read_table(spark, root, "price_observations")
     schedule = read_table(spark, root, "load_schedule").select("run_id", "ingest_date")
     runs = [(r["run_id"], r["ingest_date"]) for r in schedule.collect()]
     initial = read_table(spark, root, "current_prices")
-    table, _ = replay(spark, initial, cleaned(obs), runs, work_dir(spark, "replay"),
-                      commit_every=commit_every)
+    table, _ = replay(spark, initial, cleaned(obs), runs, work_dir(spark, "replay"))
     return table
 
 
@@ -315,7 +364,7 @@ def repair_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(spark, repair_keys(table), "current_prices_repaired")
 
 
-def load_landing_days(spark: SparkSession, root: str, commit_every: int = 1) -> DataFrame:
+def load_landing_days(spark: SparkSession, root: str) -> DataFrame:
     """Validate the landed files, then load each landing day in date order.
 
     Quarantined records (bad timestamps included) never reach the load, so
@@ -329,8 +378,7 @@ def load_landing_days(spark: SparkSession, root: str, commit_every: int = 1) ->
     days = [r["ingest_date"] for r in good.select("ingest_date").distinct().orderBy("ingest_date").collect()]
     runs = list(enumerate(days, start=1))
     initial = read_table(spark, root, "current_prices")
-    table, _ = replay(spark, initial, cleaned(good), runs, os.path.join(state, "runs"),
-                      commit_every=commit_every)
+    table, _ = replay(spark, initial, cleaned(good), runs, os.path.join(state, "runs"))
     return table
 
 

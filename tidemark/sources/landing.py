@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.records import parse_record, strip_cr
+from tidemark.functions.records import parse_records, strip_cr
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -30,13 +30,12 @@ def ingest_date_of(path_col: str = "file_path"):
 
 def landing_records(feed: DataFrame) -> DataFrame:
     """Every non-empty record after each file's first, parsed and checked."""
-    body = feed.where(F.col("line_no") > 1)
-    body = body.where(strip_cr(F.col("line")) != "")
-    parsed = body.select("file_path", "line_no", "line", parse_record(F.col("line")).alias("r"))
+    body = feed.where((F.col("line_no") > 1) & (strip_cr(F.col("line")) != ""))
+    parsed = parse_records(body.select("file_path", "line_no", "line"))
     return parsed.select(
-        "file_path", "line_no", ingest_date_of().alias("ingest_date"), "r.reason",
-        F.when(F.col("r.reason").isNotNull(), F.col("line")).alias("line"),
-        "r.product_name", "r.sale_price", "r.ingest_timestamp_utc", "r.ecommerce_name")
+        "file_path", "line_no", ingest_date_of().alias("ingest_date"), "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "product_name", "sale_price", "ingest_timestamp_utc", "ecommerce_name")
 
 
 def land_records(records: DataFrame, out: str) -> tuple[str, str]:

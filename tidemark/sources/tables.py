@@ -51,3 +51,54 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Materialize ``df`` at ``path`` (first load or full refresh)."""
     df.write.format(fmt).mode(mode).save(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a commit record) through the Hadoop file
+    system of ``path``, so it works on any storage Spark can write to. The
+    file is written under a temporary name and renamed into place; an
+    existing record is never replaced."""
+    fs, p = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(p):
+        # Already committed by an earlier attempt: keep that record and drop
+        # only the temporary file written just now.
+        fs.delete(tmp, False)
+        return
+    fs.rename(tmp, p)
+
+
+def read_markers(spark: SparkSession, folder: str) -> list[str]:
+    """Texts of the commit records in ``folder`` (none if it does not exist)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    texts = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.endswith(".tmp") or name.startswith((".", "_")):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            texts.append("\n".join(lines))
+        finally:
+            stream.close()
+    return texts
