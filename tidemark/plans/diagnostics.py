@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, key_text, product_key, raw_name_hash
 from tidemark.functions.times import bad_ingest_ts, ingest_ts_ok, parse_ingest_ts
 from tidemark.operators.numbering import number_by_blocks, salt
@@ -249,3 +250,128 @@ def resent_files(spark: SparkSession, root: str, line_block: int = 1_000_000) ->
     return verified.select("source_file", "copy_of",
                            F.count(F.lit(1)).over(sizes).alias("n_copies"), "n_rows").where(
         F.col("n_copies") >= 2)
+
+
+# Reference SQL (DuckDB) for the queries above, over views named as the tables.
+
+RAW_NAME_HASH_SQL = """SELECT product_name, sha256(product_name) AS product_name_sha256
+FROM (SELECT DISTINCT product_name FROM price_observations)"""
+
+PARSE_INGEST_TIMESTAMP_SQL = f"""SELECT ingest_timestamp_utc, {S.parse_ts('ingest_timestamp_utc')} AS parsed,
+       CASE WHEN ingest_timestamp_utc IS NULL THEN NULL
+            ELSE {S.parse_ts('ingest_timestamp_utc')} IS NOT NULL END AS ok
+FROM (SELECT DISTINCT ingest_timestamp_utc FROM price_observations)"""
+
+DEDUP_OBSERVATIONS_SQL = """SELECT product_name, ingest_timestamp_utc, ecommerce_name,
+       min(sale_price) AS sale_price, count(*)::BIGINT AS n_rows
+FROM price_observations GROUP BY ALL"""
+
+SELECT_BATCH_SQL = """SELECT product_name, sale_price, ingest_timestamp_utc, ecommerce_name,
+       ingest_date, source_file, line_no
+FROM price_observations
+WHERE ingest_timestamp_utc = (SELECT batch_text FROM split_targets WHERE target_id = 1)"""
+
+PREVIEW_ROWS_SQL = """SELECT row_number() OVER (ORDER BY source_file, line_no)::INTEGER AS pos,
+       sha256(product_name) AS product_name_sha256, product_name, sale_price,
+       ingest_timestamp_utc, ecommerce_name
+FROM price_observations ORDER BY source_file, line_no LIMIT 5"""
+
+NAME_VARIANTS_PER_KEY_SQL = f"""WITH {S.KEYED}
+SELECT key AS product_name_sha256, count(*)::BIGINT AS n_rows,
+       count(DISTINCT product_name)::BIGINT AS n_spellings,
+       count(DISTINCT display_name)::BIGINT AS n_display_names,
+       count(DISTINCT ecommerce_name)::BIGINT AS n_platforms
+FROM keyed WHERE product_name IS NOT NULL GROUP BY key"""
+
+KEY_COLLISIONS_SQL = f"""WITH {S.KEYED}
+SELECT key AS product_name_sha256, {S.key_text('any_value(product_name)')} AS key_text,
+       list_sort(list(DISTINCT display_name)) AS display_names, count(*)::BIGINT AS n_rows
+FROM keyed WHERE product_name IS NOT NULL GROUP BY key
+HAVING count(DISTINCT display_name) >= 2"""
+
+EMPTY_KEY_ROWS_SQL = f"""SELECT product_name, count(*)::BIGINT AS n_rows,
+       count(DISTINCT source_file)::BIGINT AS n_files
+FROM price_observations
+WHERE product_name IS NOT NULL AND {S.key_text('product_name')} = ''
+GROUP BY product_name"""
+
+TIMESTAMP_TEXT_VARIANTS_SQL = f"""WITH {S.KEYED}
+SELECT batch_time, list_sort(list(DISTINCT ingest_timestamp_utc)) AS texts, count(*)::BIGINT AS n_rows
+FROM keyed WHERE batch_time IS NOT NULL GROUP BY batch_time
+HAVING count(DISTINCT ingest_timestamp_utc) >= 2"""
+
+LATE_DELIVERIES_SQL = f"""WITH {S.KEYED}
+SELECT source_file, line_no, ingest_date, batch_time,
+       (ingest_date - CAST(batch_time AS DATE))::INTEGER AS days_late
+FROM keyed WHERE CAST(batch_time AS DATE) < ingest_date"""
+
+TIMESTAMP_QUARANTINE_SQL = f"""SELECT source_file, line_no, ingest_date, ingest_timestamp_utc
+FROM price_observations
+WHERE ingest_timestamp_utc IS NOT NULL AND {S.parse_ts('ingest_timestamp_utc')} IS NULL"""
+
+INVALID_PRICE_ROWS_SQL = """SELECT source_file, line_no, sale_price,
+       CASE WHEN sale_price IS NULL THEN 'null' WHEN isnan(sale_price) THEN 'nan'
+            WHEN sale_price < 0 THEN 'negative' ELSE 'above_max' END AS reason
+FROM price_observations
+WHERE sale_price IS NULL OR isnan(sale_price) OR sale_price < 0 OR sale_price > 10000"""
+
+UNKNOWN_PLATFORM_ROWS_SQL = """SELECT ecommerce_name, count(*)::BIGINT AS n_rows,
+       count(DISTINCT source_file)::BIGINT AS n_files
+FROM price_observations
+WHERE ecommerce_name IS NULL OR ecommerce_name NOT IN ('ecommerce_01', 'ecommerce_02')
+GROUP BY ecommerce_name"""
+
+_MARKS = f"""per_day AS (
+  SELECT ingest_date, max({S.parse_ts('ingest_timestamp_utc')}) AS day_max
+  FROM price_observations GROUP BY ingest_date),
+m0 AS (SELECT max(ingest_timestamp_utc) AS m0 FROM current_prices),
+marks AS (
+  SELECT d.ingest_date,
+         (SELECT CASE WHEN m0.m0 IS NULL THEN max(e.day_max)
+                      WHEN max(e.day_max) IS NULL THEN m0.m0
+                      ELSE greatest(m0.m0, max(e.day_max)) END
+          FROM per_day e WHERE e.ingest_date < d.ingest_date) AS mark
+  FROM per_day d, m0)"""
+
+WATERMARK_DROPPED_ROWS_SQL = f"""WITH {_MARKS},
+rows AS (
+  SELECT o.source_file, o.line_no, o.ingest_date, {S.parse_ts('o.ingest_timestamp_utc')} AS batch_time, m.mark
+  FROM price_observations o JOIN marks m USING (ingest_date))
+SELECT source_file, line_no, ingest_date, batch_time, mark,
+       CASE WHEN batch_time IS NULL THEN 'no_time' ELSE 'not_after_mark' END AS reason
+FROM rows WHERE batch_time IS NULL OR batch_time <= mark"""
+
+DAILY_LOAD_READINESS_SQL = f"""WITH {_MARKS},
+rows AS (
+  SELECT o.ingest_date, o.ingest_timestamp_utc AS text, {S.parse_ts('o.ingest_timestamp_utc')} AS t,
+         {S.product_key('o.product_name')} AS k, m.mark
+  FROM price_observations o JOIN marks m USING (ingest_date))
+SELECT ingest_date, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE text IS NULL)::BIGINT AS n_null_time,
+       count(*) FILTER (WHERE text IS NOT NULL AND t IS NULL)::BIGINT AS n_bad_time,
+       count(*) FILTER (WHERE text IS NOT NULL AND t IS NULL) = 0 AS loadable,
+       any_value(mark) AS mark,
+       count(*) FILTER (WHERE t > mark)::BIGINT AS n_new,
+       (count(DISTINCT k) FILTER (WHERE t > mark)
+        + CASE WHEN bool_or(t > mark AND k IS NULL) THEN 1 ELSE 0 END)::BIGINT AS n_new_keys
+FROM rows GROUP BY ingest_date"""
+
+RESENT_FILES_SQL = """WITH rows AS (
+  SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS pos,
+         product_name, sale_price, ingest_timestamp_utc, ecommerce_name
+  FROM price_observations),
+sizes AS (SELECT source_file, count(*) AS n FROM rows GROUP BY source_file),
+same AS (
+  SELECT a.source_file AS f, b.source_file AS g
+  FROM sizes a JOIN sizes b ON a.n = b.n
+  WHERE NOT EXISTS (
+    SELECT 1 FROM rows x JOIN rows y ON x.pos = y.pos
+    WHERE x.source_file = a.source_file AND y.source_file = b.source_file
+      AND NOT (x.product_name IS NOT DISTINCT FROM y.product_name
+               AND (x.sale_price IS NOT DISTINCT FROM y.sale_price
+                    OR (isnan(x.sale_price) AND isnan(y.sale_price)))
+               AND x.ingest_timestamp_utc IS NOT DISTINCT FROM y.ingest_timestamp_utc
+               AND x.ecommerce_name IS NOT DISTINCT FROM y.ecommerce_name))),
+groups AS (SELECT f, min(g) AS copy_of, count(*)::BIGINT AS n_copies FROM same GROUP BY f)
+SELECT g.f AS source_file, g.copy_of, g.n_copies, s.n::BIGINT AS n_rows
+FROM groups g JOIN sizes s ON s.source_file = g.f WHERE g.n_copies >= 2"""

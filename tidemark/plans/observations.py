@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, key_text, product_key
 from tidemark.functions.times import parse_ingest_ts
 from tidemark.operators.latest import latest_per_key, lowest_price_first
@@ -108,3 +109,30 @@ def display_names(spark: SparkSession, root: str) -> DataFrame:
     """Display name of every distinct raw title."""
     names = observations(spark, root).select("product_name").distinct()
     return names.select("product_name", clean_name("product_name").alias("display_name"))
+
+
+# Reference SQL (DuckDB) for the queries above, over views named as the tables.
+
+LATEST_PRICES_SQL = f"""WITH {S.KEYED},
+rows AS (
+  SELECT key AS product_name_sha256, ecommerce_name, display_name AS product_name, sale_price,
+         batch_time AS ingest_timestamp_utc
+  FROM keyed
+  WHERE product_name IS NOT NULL AND ecommerce_name IS NOT NULL AND batch_time IS NOT NULL)
+SELECT product_name_sha256, ecommerce_name, product_name, sale_price, ingest_timestamp_utc
+FROM (SELECT *, row_number() OVER (PARTITION BY product_name_sha256, ecommerce_name
+                                   ORDER BY {S.TIE_ORDER}) AS rn FROM rows)
+WHERE rn = 1"""
+
+VALID_OBSERVATIONS_SQL = f"""WITH {S.VALID}
+SELECT product_name_sha256, ecommerce_name, ingest_timestamp_utc, sale_price, n_rows FROM valid"""
+
+BATCH_PRICES_SQL = f"""WITH {S.VALID}
+SELECT product_name_sha256, ecommerce_name, ingest_timestamp_utc, price, n_prices FROM bp"""
+
+PRODUCT_KEY_SQL = f"""SELECT product_name, {S.key_text('product_name')} AS key_text,
+       {S.product_key('product_name')} AS product_name_sha256
+FROM (SELECT DISTINCT product_name FROM price_observations)"""
+
+CLEAN_PRODUCT_NAME_SQL = f"""SELECT product_name, {S.display_name('product_name')} AS display_name
+FROM (SELECT DISTINCT product_name FROM price_observations)"""
