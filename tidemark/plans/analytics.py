@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import sql_text as S
 from tidemark.plans.observations import (
     KEY, PAIR, PLATFORM, TS, batch_prices, observations, valid_observations)
 from tidemark.sources.tables import read_table
@@ -102,7 +103,8 @@ def vanished_listings(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.join(times, [PLATFORM, TS])
     present = rows.groupBy(PLATFORM, TS).agg(
         F.count(F.lit(1)).alias("n_present"),
-        F.count_if(~F.col("own_prev").eqNullSafe(F.col("prev_time"))).alias("n_new"))
+        F.count_if(F.col("prev_time").isNull()
+                   | ~F.col("own_prev").eqNullSafe(F.col("prev_time"))).alias("n_new"))
     gone = (rows.where(F.col("next_time").isNotNull()
                        & ~F.col("own_next").eqNullSafe(F.col("next_time")))
             .groupBy(PLATFORM, F.col("next_time").alias(TS))
@@ -282,3 +284,163 @@ def volume_counts(obs: DataFrame) -> DataFrame:
         F.count_distinct("product_name").alias("n_titles"),
         F.count_if(F.col("sale_price").isNull()).alias("n_null_price"))
 
+
+
+# Reference SQL (DuckDB) for the queries above, over views named as the tables.
+
+BATCH_VOLUME_MONITOR_SQL = """SELECT ingest_date, ecommerce_name, count(*)::BIGINT AS n_rows,
+       count(DISTINCT source_file)::BIGINT AS n_files,
+       count(DISTINCT product_name)::BIGINT AS n_titles,
+       count(*) FILTER (WHERE sale_price IS NULL)::BIGINT AS n_null_price
+FROM price_observations GROUP BY ingest_date, ecommerce_name"""
+
+DAILY_PRICE_SUMMARY_SQL = f"""WITH {S.VALID}
+SELECT product_name_sha256, ecommerce_name, CAST(ingest_timestamp_utc AS DATE) AS day,
+       count(*)::BIGINT AS n_obs, count(DISTINCT ingest_timestamp_utc)::BIGINT AS n_batches,
+       min(sale_price) AS min_price, max(sale_price) AS max_price, avg(sale_price) AS avg_price
+FROM valid GROUP BY ALL"""
+
+_SERIES = """series AS (
+  SELECT *, lag(ingest_timestamp_utc) OVER w AS prev_time, lag(price) OVER w AS prev_price
+  FROM bp WINDOW w AS (PARTITION BY product_name_sha256, ecommerce_name ORDER BY ingest_timestamp_utc)),
+changes AS (
+  SELECT product_name_sha256, ecommerce_name, ingest_timestamp_utc, prev_time, prev_price, price,
+         CASE WHEN prev_price <> 0 THEN (price - prev_price) / prev_price * 100 END AS change_pct
+  FROM series WHERE prev_price IS NOT NULL AND price <> prev_price)"""
+
+PRICE_CHANGES_SQL = f"""WITH {S.VALID}, {_SERIES}
+SELECT * FROM changes"""
+
+TOP_PRICE_DROPS_SQL = f"""WITH {S.VALID}, {_SERIES}
+SELECT row_number() OVER (ORDER BY change_pct, product_name_sha256, ecommerce_name,
+                          ingest_timestamp_utc)::INTEGER AS drop_rank,
+       product_name_sha256, ecommerce_name, ingest_timestamp_utc, prev_price, price, change_pct
+FROM changes WHERE change_pct < 0
+ORDER BY change_pct, product_name_sha256, ecommerce_name, ingest_timestamp_utc LIMIT 20"""
+
+PRICE_HISTORY_INTERVALS_SQL = f"""WITH {S.VALID},
+marked AS (
+  SELECT *, CASE WHEN lag(price) OVER w = price THEN 0 ELSE 1 END AS new_run
+  FROM bp WINDOW w AS (PARTITION BY product_name_sha256, ecommerce_name ORDER BY ingest_timestamp_utc)),
+runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY product_name_sha256, ecommerce_name
+                               ORDER BY ingest_timestamp_utc) AS run FROM marked),
+grouped AS (
+  SELECT product_name_sha256, ecommerce_name, run, min(ingest_timestamp_utc) AS valid_from,
+         any_value(price) AS price, count(*)::BIGINT AS n_batches
+  FROM runs GROUP BY ALL)
+SELECT product_name_sha256, ecommerce_name, valid_from,
+       lead(valid_from) OVER w AS valid_to, price, n_batches, lead(valid_from) OVER w IS NULL AS is_current
+FROM grouped WINDOW w AS (PARTITION BY product_name_sha256, ecommerce_name ORDER BY valid_from)"""
+
+CROSS_PLATFORM_PRICE_GAP_SQL = f"""WITH {S.VALID},
+last AS (
+  SELECT product_name_sha256, ecommerce_name, max(ingest_timestamp_utc) AS t,
+         arg_max(price, ingest_timestamp_utc) AS p
+  FROM bp GROUP BY ALL)
+SELECT a.product_name_sha256, a.t AS time_01, a.p AS price_01, b.t AS time_02, b.p AS price_02,
+       b.p - a.p AS gap,
+       CASE WHEN a.p < b.p THEN 'ecommerce_01' WHEN a.p > b.p THEN 'ecommerce_02' ELSE 'equal' END AS cheaper
+FROM last a JOIN last b ON a.product_name_sha256 = b.product_name_sha256
+WHERE a.ecommerce_name = 'ecommerce_01' AND b.ecommerce_name = 'ecommerce_02'"""
+
+VANISHED_LISTINGS_SQL = f"""WITH {S.VALID},
+times AS (SELECT DISTINCT ecommerce_name, ingest_timestamp_utc FROM bp),
+tl AS (SELECT *, lag(ingest_timestamp_utc) OVER (PARTITION BY ecommerce_name
+                                                 ORDER BY ingest_timestamp_utc) AS prev_time FROM times)
+SELECT tl.ecommerce_name, tl.ingest_timestamp_utc, tl.prev_time,
+  (SELECT count(*) FROM bp c WHERE c.ecommerce_name = tl.ecommerce_name
+     AND c.ingest_timestamp_utc = tl.ingest_timestamp_utc)::BIGINT AS n_present,
+  (SELECT count(*) FROM bp c WHERE c.ecommerce_name = tl.ecommerce_name
+     AND c.ingest_timestamp_utc = tl.ingest_timestamp_utc
+     AND NOT EXISTS (SELECT 1 FROM bp p WHERE p.ecommerce_name = c.ecommerce_name
+                     AND p.product_name_sha256 = c.product_name_sha256
+                     AND p.ingest_timestamp_utc = tl.prev_time))::BIGINT AS n_new,
+  (SELECT count(*) FROM bp p WHERE p.ecommerce_name = tl.ecommerce_name
+     AND p.ingest_timestamp_utc = tl.prev_time
+     AND NOT EXISTS (SELECT 1 FROM bp c WHERE c.ecommerce_name = p.ecommerce_name
+                     AND c.product_name_sha256 = p.product_name_sha256
+                     AND c.ingest_timestamp_utc = tl.ingest_timestamp_utc))::BIGINT AS n_vanished
+FROM tl"""
+
+TABLE_VS_FEED_COVERAGE_SQL = f"""WITH {S.VALID},
+t AS (SELECT product_name_sha256, ecommerce_name, count(*)::BIGINT AS n FROM current_prices
+      WHERE product_name_sha256 IS NOT NULL AND ecommerce_name IS NOT NULL GROUP BY ALL),
+f AS (SELECT product_name_sha256, ecommerce_name, count(*)::BIGINT AS n FROM bp GROUP BY ALL)
+SELECT coalesce(t.product_name_sha256, f.product_name_sha256) AS product_name_sha256,
+       coalesce(t.ecommerce_name, f.ecommerce_name) AS ecommerce_name,
+       t.n IS NOT NULL AS in_table, f.n IS NOT NULL AS in_feed,
+       coalesce(t.n, 0)::BIGINT AS table_rows, coalesce(f.n, 0)::BIGINT AS feed_batches
+FROM t FULL OUTER JOIN f ON t.product_name_sha256 = f.product_name_sha256
+                        AND t.ecommerce_name = f.ecommerce_name"""
+
+PLATFORM_PRICE_INDEX_SQL = f"""WITH {S.VALID},
+based AS (
+  SELECT *, CAST(ingest_timestamp_utc AS DATE) AS day,
+         first_value(price) OVER (PARTITION BY product_name_sha256, ecommerce_name
+                                  ORDER BY ingest_timestamp_utc) AS base
+  FROM bp),
+days AS (
+  SELECT ecommerce_name, day, arg_max(price, ingest_timestamp_utc) AS day_price, any_value(base) AS base
+  FROM based GROUP BY product_name_sha256, ecommerce_name, day)
+SELECT ecommerce_name, day, count(*)::BIGINT AS n_pairs, avg(day_price / base) * 100 AS price_index
+FROM days WHERE base > 0 GROUP BY ecommerce_name, day"""
+
+PRODUCT_LIFESPAN_SQL = f"""WITH {S.VALID}
+SELECT product_name_sha256, ecommerce_name, min(ingest_timestamp_utc) AS first_seen,
+       max(ingest_timestamp_utc) AS last_seen, count(*)::BIGINT AS n_batches,
+       count(DISTINCT CAST(ingest_timestamp_utc AS DATE))::BIGINT AS n_days,
+       arg_min(price, ingest_timestamp_utc) AS first_price, arg_max(price, ingest_timestamp_utc) AS last_price
+FROM bp GROUP BY ALL"""
+
+PRICE_VOLATILITY_SQL = f"""WITH {S.VALID}
+SELECT product_name_sha256, ecommerce_name, count(*)::BIGINT AS n_batches, avg(price) AS mean_price,
+       stddev_samp(price) AS stddev_price,
+       CASE WHEN avg(price) <> 0 THEN stddev_samp(price) / avg(price) END AS cv
+FROM bp GROUP BY ALL HAVING count(*) >= 2"""
+
+PLATFORM_OVERLAP_SQL = f"""WITH {S.VALID},
+per_key AS (
+  SELECT product_name_sha256, bool_or(ecommerce_name = 'ecommerce_01') AS a,
+         bool_or(ecommerce_name = 'ecommerce_02') AS b, count(*) AS n
+  FROM valid GROUP BY product_name_sha256),
+cat AS (
+  SELECT CASE WHEN a AND b THEN 'both' WHEN a THEN 'ecommerce_01_only' ELSE 'ecommerce_02_only' END AS category, n
+  FROM per_key),
+labels AS (SELECT * FROM (VALUES ('ecommerce_01_only'), ('ecommerce_02_only'), ('both')) v(category))
+SELECT l.category, count(c.n)::BIGINT AS n_keys, coalesce(sum(c.n), 0)::BIGINT AS n_obs
+FROM labels l LEFT JOIN cat c USING (category) GROUP BY l.category"""
+
+PRICE_PERCENTILES_DAILY_SQL = f"""WITH {S.VALID},
+ranked AS (
+  SELECT ecommerce_name, CAST(ingest_timestamp_utc AS DATE) AS day, price,
+         row_number() OVER w AS rn, count(*) OVER (PARTITION BY ecommerce_name,
+                                                   CAST(ingest_timestamp_utc AS DATE)) AS n
+  FROM bp WINDOW w AS (PARTITION BY ecommerce_name, CAST(ingest_timestamp_utc AS DATE) ORDER BY price))
+SELECT ecommerce_name, day, any_value(n)::BIGINT AS n,
+       min(price) FILTER (WHERE rn >= ceil(n * 0.5)) AS p50,
+       min(price) FILTER (WHERE rn >= ceil(n * 0.9)) AS p90,
+       min(price) AS min_price, max(price) AS max_price
+FROM ranked GROUP BY ecommerce_name, day"""
+
+STALE_LISTINGS_SQL = f"""WITH {S.VALID},
+last AS (
+  SELECT product_name_sha256, ecommerce_name, max(ingest_timestamp_utc) AS last_seen,
+         arg_max(price, ingest_timestamp_utc) AS last_price
+  FROM bp GROUP BY ALL)
+SELECT product_name_sha256, ecommerce_name, last_seen, last_price,
+       ((SELECT CAST(max(ingest_timestamp_utc) AS DATE) FROM bp) - CAST(last_seen AS DATE))::INTEGER AS days_since
+FROM last
+WHERE (SELECT CAST(max(ingest_timestamp_utc) AS DATE) FROM bp) - CAST(last_seen AS DATE) > 14"""
+
+PRICE_OUTLIERS_ROBUST_SQL = f"""WITH {S.VALID},
+med AS (
+  SELECT product_name_sha256, ecommerce_name, median(sale_price) AS med
+  FROM valid GROUP BY ALL HAVING count(*) >= 5),
+dev AS (
+  SELECT v.*, m.med, abs(v.sale_price - m.med) AS d
+  FROM valid v JOIN med m USING (product_name_sha256, ecommerce_name)),
+mad AS (SELECT product_name_sha256, ecommerce_name, median(d) AS mad FROM dev GROUP BY ALL)
+SELECT product_name_sha256, ecommerce_name, ingest_timestamp_utc, sale_price, med, mad, d / mad AS score
+FROM dev JOIN mad USING (product_name_sha256, ecommerce_name)
+WHERE mad > 0 AND d > 5 * mad"""
