@@ -118,3 +118,38 @@ def check_unique_product_platform(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return check_report(_table(spark, root))
+
+
+# Reference SQL (DuckDB) for the checks above, over a view named current_prices.
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS failures, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM current_prices" for c in TABLE_COLUMNS)
+
+CHECK_PRICE_RANGE_SQL = """SELECT * FROM current_prices
+WHERE isnan(sale_price) OR sale_price < 0 OR sale_price > 10000"""
+
+CHECK_ACCEPTED_PLATFORMS_SQL = """SELECT ecommerce_name, count(*)::BIGINT AS n_rows FROM current_prices
+WHERE ecommerce_name NOT IN ('ecommerce_01', 'ecommerce_02') GROUP BY ecommerce_name"""
+
+CHECK_UNIQUE_PRODUCT_PLATFORM_SQL = """SELECT product_name_sha256, ecommerce_name, count(*)::BIGINT AS n_rows
+FROM current_prices GROUP BY ALL HAVING count(*) > 1"""
+
+RUN_QUALITY_CHECKS_SQL = """WITH dup AS (
+  SELECT count(*) AS n FROM current_prices GROUP BY product_name_sha256, ecommerce_name HAVING count(*) > 1),
+checks AS (
+  SELECT 'unique_product_platform' AS check_name, (SELECT count(*) FROM dup) AS failures,
+         (SELECT coalesce(sum(n), 0) FROM dup) AS failing_rows
+""" + "".join(
+    f"""  UNION ALL SELECT 'not_null_{c}', count(*) FILTER (WHERE {c} IS NULL),
+         count(*) FILTER (WHERE {c} IS NULL) FROM current_prices
+""" for c in TABLE_COLUMNS) + """  UNION ALL SELECT 'price_in_range',
+         count(*) FILTER (WHERE isnan(sale_price) OR sale_price < 0 OR sale_price > 10000),
+         count(*) FILTER (WHERE isnan(sale_price) OR sale_price < 0 OR sale_price > 10000)
+  FROM current_prices
+  UNION ALL SELECT 'accepted_platform',
+         count(DISTINCT ecommerce_name) FILTER (WHERE ecommerce_name NOT IN ('ecommerce_01', 'ecommerce_02')),
+         count(*) FILTER (WHERE ecommerce_name NOT IN ('ecommerce_01', 'ecommerce_02'))
+  FROM current_prices)
+SELECT check_name, failures::BIGINT AS failures, failing_rows::BIGINT AS failing_rows,
+       failures = 0 AS passed FROM checks"""

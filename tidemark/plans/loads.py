@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, product_key
 from tidemark.functions.times import parse_ingest_ts
 from tidemark.operators.incremental import (
@@ -392,3 +393,82 @@ def newer_than_table_mark(spark: SparkSession, root: str) -> DataFrame:
     obs = read_table(spark, root, "price_observations")
     rows = cleaned(obs).select(*TABLE_COLUMNS, "ingest_date")
     return newer_than_mark(rows, read_table(spark, root, "current_prices"))
+
+
+# Reference SQL (DuckDB) for the single-run queries above, over views named
+# as the tables; each assumes the default day and that it loads.
+
+_COLS = "product_name_sha256, product_name, sale_price, ecommerce_name, ingest_timestamp_utc"
+
+
+def _day(day: dt.date = DEFAULT_DAY) -> str:
+    return f"cleaned_day AS (SELECT * FROM cleaned WHERE ingest_date = DATE '{day.isoformat()}')"
+
+
+def _latest(rows: str, keys: str) -> str:
+    return (f"SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY {S.TIE_ORDER}) AS rn FROM {rows}) WHERE rn = 1")
+
+
+_UPSERT = f"""hit AS (SELECT *, true AS hit FROM src),
+upd AS (
+  SELECT {", ".join(f"CASE WHEN s.hit THEN s.{c} ELSE t.{c} END AS {c}" for c in TABLE_COLUMNS)}
+  FROM current_prices t LEFT JOIN hit s
+    ON t.product_name_sha256 = s.product_name_sha256 AND t.ecommerce_name = s.ecommerce_name),
+ins AS (
+  SELECT {_COLS} FROM src s WHERE NOT EXISTS (
+    SELECT 1 FROM current_prices t
+    WHERE t.product_name_sha256 = s.product_name_sha256 AND t.ecommerce_name = s.ecommerce_name))
+SELECT * FROM upd UNION ALL SELECT * FROM ins"""
+
+HIGH_WATER_MARK_SQL = """SELECT max(ingest_timestamp_utc) AS mark, count(*)::BIGINT AS n_rows
+FROM current_prices"""
+
+NEWER_THAN_MARK_SQL = f"""WITH {S.CLEANED}
+SELECT {_COLS}, ingest_date FROM cleaned
+WHERE ingest_timestamp_utc > (SELECT max(ingest_timestamp_utc) FROM current_prices)"""
+
+LOAD_PRICES_INITIAL_SQL = f"""WITH {S.CLEANED}, {_day()}
+SELECT {_COLS} FROM cleaned_day"""
+
+LOAD_PRICES_INITIAL_DEDUP_SQL = f"""WITH {S.CLEANED}, {_day()}
+{_latest('cleaned_day', 'product_name_sha256, ecommerce_name')}"""
+
+_AFTER_MARK = """after AS (SELECT * FROM cleaned_day
+  WHERE ingest_timestamp_utc > (SELECT max(ingest_timestamp_utc) FROM current_prices))"""
+
+LOAD_PRICES_INCREMENTAL_SQL = f"""WITH {S.CLEANED}, {_day()}, {_AFTER_MARK},
+src AS ({_latest('after', 'product_name_sha256')}),
+{_UPSERT}"""
+
+LOAD_PRICES_INCREMENTAL_PER_PLATFORM_SQL = f"""WITH {S.CLEANED}, {_day()}, {_AFTER_MARK},
+src AS ({_latest('after', 'product_name_sha256, ecommerce_name')}),
+{_UPSERT}"""
+
+UPSERT_PRICES_SQL = f"""WITH {S.CLEANED}, {_day()},
+timed AS (SELECT * FROM cleaned_day WHERE ingest_timestamp_utc IS NOT NULL),
+src AS ({_latest('timed', 'product_name_sha256, ecommerce_name')}),
+{_UPSERT}"""
+
+UPSERT_CHANGE_SUMMARY_SQL = f"""WITH {S.CLEANED}, {_day()}, {_AFTER_MARK},
+kept AS (SELECT DISTINCT product_name_sha256, ecommerce_name FROM after),
+held AS (SELECT product_name_sha256, ecommerce_name, count(*) AS n FROM current_prices
+         WHERE product_name_sha256 IS NOT NULL AND ecommerce_name IS NOT NULL GROUP BY ALL),
+hits AS (SELECT count(*) AS pairs, coalesce(sum(n), 0) AS rows FROM kept JOIN held
+         USING (product_name_sha256, ecommerce_name)),
+f AS (SELECT coalesce(bool_or(bad), false) AS failed FROM cleaned_day)
+SELECT DATE '{DEFAULT_DAY.isoformat()}' AS ingest_date, f.failed,
+       (SELECT max(ingest_timestamp_utc) FROM current_prices) AS mark,
+       CASE WHEN NOT f.failed THEN (SELECT count(*) FROM cleaned_day) END::BIGINT AS n_source_rows,
+       CASE WHEN NOT f.failed THEN (SELECT count(*) FROM after) END::BIGINT AS n_after_mark,
+       CASE WHEN NOT f.failed THEN (SELECT count(*) FROM kept) END::BIGINT AS n_kept,
+       CASE WHEN NOT f.failed THEN hits.rows END::BIGINT AS n_updated,
+       CASE WHEN NOT f.failed THEN (SELECT count(*) FROM kept) - hits.pairs END::BIGINT AS n_inserted,
+       CASE WHEN NOT f.failed THEN (SELECT count(*) FROM current_prices) - hits.rows END::BIGINT AS n_untouched
+FROM f, hits"""
+
+REPAIR_DUPLICATE_KEYS_SQL = f"""WITH paired AS (
+  SELECT * FROM current_prices WHERE product_name_sha256 IS NOT NULL AND ecommerce_name IS NOT NULL)
+{_latest('paired', 'product_name_sha256, ecommerce_name')}
+UNION ALL
+SELECT {_COLS} FROM current_prices WHERE product_name_sha256 IS NULL OR ecommerce_name IS NULL"""
