@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, product_key
-from tidemark.functions.times import parse_ingest_ts
+from tidemark.operators.times import with_parsed_times
 from tidemark.operators.incremental import (
     BROADCAST_SOURCE_ROWS, PAIR, TABLE_COLUMNS, TS, high_water_mark, keep_latest, newer_than_mark,
     upsert)
@@ -51,12 +51,12 @@ def cleaned(obs: DataFrame) -> DataFrame:
     """Rows in the table's layout plus ``ingest_date`` and ``_bad`` (non-NULL
     text that does not parse). Times are parsed leniently here; strict runs
     refuse a day whose ``_bad`` count is not zero."""
-    t = parse_ingest_ts(TS)
-    return obs.select(
+    timed = with_parsed_times(obs, TS, "_t")
+    return timed.select(
         product_key("product_name").alias("product_name_sha256"),
         clean_name("product_name").alias("product_name"),
-        "sale_price", "ecommerce_name", t.alias(TS), "ingest_date",
-        (F.col(TS).isNotNull() & t.isNull()).alias("_bad"))
+        "sale_price", "ecommerce_name", F.col("_t").alias(TS), "ingest_date",
+        (F.col(TS).isNotNull() & F.col("_t").isNull()).alias("_bad"))
 
 
 def folder(obs: DataFrame, day: dt.date) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, key_text, product_key
-from tidemark.functions.times import parse_ingest_ts
+from tidemark.operators.times import with_parsed_times
 from tidemark.operators.latest import latest_per_key, lowest_price_first
 from tidemark.sources.tables import read_table
 
@@ -36,11 +36,12 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed(obs: DataFrame) -> DataFrame:
     """Delivered rows plus ``key`` (binary), ``display_name`` and ``batch_time``."""
-    return obs.select(
-        "*",
+    timed = with_parsed_times(obs, TS, "batch_time")
+    return timed.select(
+        *obs.columns,
         product_key("product_name").alias("key"),
         clean_name("product_name").alias("display_name"),
-        parse_ingest_ts(TS).alias("batch_time"),
+        "batch_time",
     )
 
 
