@@ -18,7 +18,8 @@ def test_no_python_in_hot_paths(spark, small):
 
 def test_filters_and_columns_reach_the_scan(spark, small):
     text = plan(observations.latest_prices(spark, small))
-    assert "PushedFilters: [IsNotNull(product_name), IsNotNull(ecommerce_name)]" in text
+    pushed = text.split("PushedFilters: [")[1].split("]")[0]
+    assert "IsNotNull(product_name)" in pushed and "IsNotNull(ecommerce_name)" in pushed
     assert "source_file" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
