@@ -53,3 +53,26 @@ def test_made_up_titles(spark):
     got = title_clusters(df).collect()
     sizes = sorted(r["cluster_size"] for r in got)
     assert sizes == [1, 3, 3, 3]
+
+
+def test_listing_matches_agree_on_product_codes(spark, small):
+    from tidemark.plans.matching import listing_match_embeddings
+    rows = listing_match_embeddings(spark, small).collect()
+    assert rows
+
+    def codes(t):
+        return {w for w in t.split() if len(w) == 6 and any(c.isdigit() for c in w)}
+
+    agree = sum(1 for r in rows if codes(r["title_01"]) & codes(r["title_02"]))
+    assert agree / len(rows) >= 0.9
+    assert all(bytes(r["product_name_sha256_01"]) != bytes(r["product_name_sha256_02"]) for r in rows)
+
+
+def test_gram_weights_are_unit_vectors(spark):
+    from pyspark.sql import functions as F
+    from tidemark.plans.matching import gram_weights
+    # Made-up titles.
+    docs = spark.createDataFrame([(b"a", "green tea"), (b"b", "green tea bags"), (b"c", "x")],
+                                 "key binary, text string")
+    norms = gram_weights(docs).groupBy("key").agg(F.sum(F.col("w") * F.col("w")).alias("n")).collect()
+    assert len(norms) == 3 and all(abs(r["n"] - 1.0) < 1e-9 for r in norms)
