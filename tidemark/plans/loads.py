@@ -37,7 +37,7 @@ from tidemark.operators.incremental import (
     upsert)
 from tidemark.operators.latest import latest_per_key, lowest_price_first
 from tidemark.session import work_dir
-from tidemark.sources.landing import land_records, landing_records
+from tidemark.sources.landing import land_records, landing_records, read_landed
 from tidemark.sources.tables import read_markers, read_table, write_marker, write_table
 
 DEFAULT_DAY = dt.date(2025, 1, 1)
@@ -374,8 +374,8 @@ def load_landing_days(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "feed_files")
     records = landing_records(feed)
     state = work_dir(spark, "landing_loads")
-    good_path, _ = land_records(records, os.path.join(state, "landed"))
-    good = spark.read.parquet(good_path)
+    landed = land_records(records, os.path.join(state, "landed"))
+    good = read_landed(spark, landed, "good")
     days = [r["ingest_date"] for r in good.select("ingest_date").distinct().orderBy("ingest_date").collect()]
     runs = list(enumerate(days, start=1))
     initial = read_table(spark, root, "current_prices")

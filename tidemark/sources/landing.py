@@ -8,14 +8,13 @@ quarantine table with the reason and the raw text.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.records import parse_records, strip_cr
 from tidemark.session import work_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 RECORD_COLUMNS = ["file_path", "line_no", "ingest_date", "reason", "line", "product_name",
                   "sale_price", "ingest_timestamp_utc", "ecommerce_name"]
@@ -30,40 +29,45 @@ def ingest_date_of(path_col: str = "file_path"):
 
 def landing_records(feed: DataFrame) -> DataFrame:
     """Every non-empty record after each file's first, parsed and checked."""
-    body = feed.where((F.col("line_no") > 1) & (strip_cr(F.col("line")) != ""))
-    parsed = parse_records(body.select("file_path", "line_no", "line"))
+    lines = spread(feed.select("file_path", "line_no", "line"))
+    body = lines.where((F.col("line_no") > 1) & (strip_cr(F.col("line")) != ""))
+    parsed = parse_records(body)
     return parsed.select(
         "file_path", "line_no", ingest_date_of().alias("ingest_date"), "reason",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "product_name", "sale_price", "ingest_timestamp_utc", "ecommerce_name")
 
 
-def land_records(records: DataFrame, out: str) -> tuple[str, str]:
-    """Write good records under ``out/good/ingest_date=...`` and quarantined
-    ones under ``out/quarantine``; return both paths."""
-    good_path, bad_path = os.path.join(out, "good"), os.path.join(out, "quarantine")
-    good = records.where(F.col("reason").isNull())
-    (good.select("file_path", "line_no", "product_name", "sale_price", "ingest_timestamp_utc",
-                 "ecommerce_name", "ingest_date")
-     .write.mode("overwrite").partitionBy("ingest_date").parquet(good_path))
-    (records.where(F.col("reason").isNotNull())
-     .select("file_path", "line_no", "ingest_date", "reason", "line")
-     .write.mode("overwrite").parquet(bad_path))
-    return good_path, bad_path
-
-
-def read_landed(spark: SparkSession, good_path: str, bad_path: str) -> DataFrame:
-    """Good and quarantined records together, in the landing layout."""
-    good = spark.read.parquet(good_path).select(
-        "file_path", "line_no", "ingest_date", F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("string").alias("line"), "product_name", "sale_price",
-        "ingest_timestamp_utc", "ecommerce_name")
-    bad = spark.read.parquet(bad_path).select(
-        "file_path", "line_no", "ingest_date", "reason", "line",
-        F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("double").alias("sale_price"),
-        F.lit(None).cast("string").alias("ingest_timestamp_utc"),
-        F.lit(None).cast("string").alias("ecommerce_name"))
-    return good.unionByName(bad)
+LANDED_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()), T.StructField("line", T.StringType()),
+    T.StructField("product_name", T.StringType()), T.StructField("sale_price", T.DoubleType()),
+    T.StructField("ingest_timestamp_utc", T.StringType()),
+    T.StructField("ecommerce_name", T.StringType()),
+    T.StructField("outcome", T.StringType()), T.StructField("ingest_date", T.DateType())])
+
+
+def land_records(records: DataFrame, out: str) -> str:
+    """Write every record once under ``out/outcome=good|quarantine/ingest_date=...``.
+
+    One pass over the parsed records writes both outcomes, so the parse is
+    never repeated per output. Good records carry their four fields,
+    quarantined ones their reason and raw text. Returns ``out``.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+    (records.withColumn("outcome", outcome)
+     .select(*LANDED_SCHEMA.names)
+     .write.mode("overwrite").partitionBy("outcome", "ingest_date").parquet(out))
+    return out
+
+
+def read_landed(spark: SparkSession, out: str, outcome: str | None = None) -> DataFrame:
+    """Landed records in the landing layout; only one outcome when given
+    (the other outcome's folders are pruned, not read)."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(out)
+    if outcome is not None:
+        landed = landed.where(F.col("outcome") == outcome)
+    return landed.select(*RECORD_COLUMNS)
 
 
 def file_summary(records: DataFrame) -> DataFrame:
@@ -81,8 +85,7 @@ def file_summary(records: DataFrame) -> DataFrame:
 def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Parse the landed files, write good and quarantined records, return both."""
     records = landing_records(read_table(spark, root, "feed_files"))
-    good_path, bad_path = land_records(records, work_dir(spark, "landing"))
-    return read_landed(spark, good_path, bad_path)
+    return read_landed(spark, land_records(records, work_dir(spark, "landing")))
 
 
 def validate_landing_files(spark: SparkSession, root: str) -> DataFrame:

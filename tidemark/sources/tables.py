@@ -38,6 +38,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over all cores when its scan has fewer splits
+    than there are cores.
+
+    A file stored as one large row group is read by a single task; before
+    CPU-heavy per-row work such as record parsing that task would be the whole
+    stage. A table already split at least once per core is left as it is, so
+    large inputs pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Lazily scan a whole table at ``path`` in format ``fmt``.
 
