@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from tidemark.plans import analytics, diagnostics, observations
 
 
@@ -26,6 +28,9 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_rank_rows_laws(spark, small):
     from pyspark.sql import functions as F
     r = diagnostics.rank_product_rows(spark, small)
+    n_input = spark.read.parquet(os.path.join(small, "price_observations.parquet")).count()
+    assert r.count() == n_input
+    assert r.select("source_file", "line_no").distinct().count() == n_input
     per_key = r.groupBy("product_name_sha256").agg(
         F.count(F.lit(1)).alias("n"), F.min("rn").alias("lo"), F.max("rn").alias("hi"),
         F.count_distinct("rn").alias("d"))

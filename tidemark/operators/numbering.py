@@ -4,9 +4,9 @@ A plain ``row_number() OVER (PARTITION BY key ...)`` sends every row of a key
 to one task; a key or file holding a third of all rows would then be one
 enormous task. Here rows are first cut into blocks that are contiguous in the
 requested order (for example a time plus a hash salt, or a range of line
-numbers). Block sizes are counted with a map-side-combined aggregation, a
-running sum over the small table of blocks gives each block's offset, and rows
-are numbered inside their block only.
+numbers). Rows are numbered inside their block, a running sum over the small
+table of block sizes gives each block's offset, and the offset is added to
+each row's number.
 """
 
 from __future__ import annotations
@@ -26,19 +26,28 @@ def number_by_blocks(df: DataFrame, keys: Sequence[str], blocks: Sequence[str],
     orders the pieces (it must only use ``blocks`` columns) and
     ``within_order`` orders rows inside a piece. The result equals a single
     row_number over ``keys`` whenever pieces are contiguous in that order.
+
+    Rows are shuffled once, by block id, and numbered inside their block.
+    Block sizes come from a map-side-combined count, so only one row per
+    block and task moves for them; a running sum per key over that small
+    table gives each block's offset, which joins back on the block id, the
+    column the rows are already partitioned by. The id is a struct of the key
+    and block columns: struct equality treats NULL fields as equal, so NULL
+    keys and times form blocks like any value.
     """
     keys, blocks = list(keys), list(blocks)
-    counts = df.groupBy(*keys, *blocks).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(*block_order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(c).alias(f"_b_{c}") for c in keys + blocks],
+    staged = df.withColumn("_blk_id", F.struct(*[F.col(c) for c in keys + blocks]))
+    inside = Window.partitionBy("_blk_id").orderBy(*within_order)
+    numbered = staged.withColumn("_r", F.row_number().over(inside))
+    counts = staged.groupBy("_blk_id").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*[F.col(f"_blk_id.{k}") for k in keys]).orderBy(
+        *block_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_blk_id", "_n", "_blk_id.*").select(
+        F.col("_blk_id").alias("_b_id"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in keys + blocks]
-    joined = df.join(offsets, cond, "inner")
-    inside = Window.partitionBy(*keys, *blocks).orderBy(*within_order)
-    numbered = joined.withColumn(out, (F.col("_off") + F.row_number().over(inside)).cast("int"))
-    return numbered.drop("_off", *[f"_b_{c}" for c in keys + blocks])
+    joined = numbered.join(offsets, F.col("_blk_id") == F.col("_b_id"), "inner")
+    out_col = (F.col("_off") + F.col("_r")).cast("int").alias(out)
+    return joined.select(*df.columns, out_col)
 
 
 def salt(cols: Sequence[str], buckets: int) -> Column:

@@ -18,7 +18,7 @@ from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, key_text, product_key
 from tidemark.operators.times import with_parsed_times
 from tidemark.operators.latest import latest_per_key, lowest_price_first
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 ACCEPTED_PLATFORMS = ("ecommerce_01", "ecommerce_02")
 PRICE_MIN = 0.0
@@ -31,7 +31,9 @@ PAIR = [KEY, PLATFORM]
 
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "price_observations")
+    """The delivered observation rows, spread over all cores when the scan
+    has fewer splits than cores (every row is cleaned and hashed next)."""
+    return spread(read_table(spark, root, "price_observations"))
 
 
 def keyed(obs: DataFrame) -> DataFrame:
