@@ -76,3 +76,25 @@ def test_gram_weights_are_unit_vectors(spark):
                                  "key binary, text string")
     norms = gram_weights(docs).groupBy("key").agg(F.sum(F.col("w") * F.col("w")).alias("n")).collect()
     assert len(norms) == 3 and all(abs(r["n"] - 1.0) < 1e-9 for r in norms)
+
+
+def test_random_titles_match_brute_force_on_both_link_paths(spark):
+    import random
+    from tidemark.operators.similarity import title_clusters
+    # Made-up titles from a small vocabulary, so many sets overlap heavily
+    # and some signatures are shared by many titles.
+    rng = random.Random(7)
+    vocab = [f"w{i}" for i in range(12)]
+    texts = set()
+    while len(texts) < 150:
+        words = rng.sample(vocab, rng.randint(1, 11))
+        texts.add(" ".join(words))
+    texts = sorted(texts)
+    expected = brute_force(texts)
+    df = spark.createDataFrame([(t,) for t in texts], "product_name string")
+    # 20 words: every set takes the signature path; 4: most sets take the
+    # prefix-filtering path, and pairs mix both.
+    for max_words in (20, 4):
+        got = {bytes(r[0]): (bytes(r[1]), r[2])
+               for r in title_clusters(df, max_signature_words=max_words).collect()}
+        assert got == expected, max_words

@@ -3,13 +3,22 @@
 Two keys are linked when the Jaccard similarity of their word sets is at
 least a threshold; clusters are the connected components of the links.
 
-The similarity join is exact and avoids comparing all pairs: keys with the
-same word set are merged first (they are always linked); words are ordered
-rarest first, and two sets can only reach the threshold if they share a word
-among the first ``n - ceil(t * n) + 1`` words of either (prefix filtering).
-Candidate pairs therefore come only from shared rare prefix words and a size
-bound, and every candidate is verified with exact integer arithmetic.
-Components are found by repeated minimum-label propagation over the links,
+Links are found exactly without forming pairs inside a group. Keys with the
+same word set are merged first (they are always linked). Then every set of
+``n`` words emits its deletion signatures: each subset left after deleting
+``d <= n * (1 - t)`` of its words. If two sets share a signature of ``c``
+words after ``d1`` and ``d2`` deletions with ``d1 + d2 <= c * (1 - t) / t``,
+their similarity is at least ``c / (c + d1 + d2) >= t``, so they are
+linked; and every linked pair shares its intersection as such a signature.
+Within a signature every qualifying set is therefore linked to one centre,
+the set with the fewest deletions (ties by id), which keeps the components
+exact while each set produces one edge per signature. The number of
+signatures grows exponentially with the number of deletions, so sets of more
+than ``max_signature_words`` words take the prefix-filtering path instead:
+words are ordered rarest first, two sets can only reach the threshold if
+they share a word among the first ``n - ceil(t * n) + 1`` of either, and
+each candidate pair is verified with exact integer arithmetic. Components
+are found by repeated minimum-label propagation over the links,
 checkpointing the labels each round so the plan stays short.
 """
 
@@ -65,6 +74,57 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return both.where(inter * den >= union * num).select("a", "b")
 
 
+def signature_links(sets: DataFrame, threshold: Fraction, max_words: int) -> DataFrame:
+    """Links (a, b) between distinct word sets of at most ``max_words`` words,
+    found through shared deletion signatures; linked pairs end up connected.
+
+    ``sets`` has ``set_id`` and ``words`` (sorted, distinct).
+    """
+    num, den = threshold.numerator, threshold.denominator
+    sized = (sets.select("set_id", "words", F.size("words").alias("n"))
+             .where(F.col("n") <= max_words)
+             # Most words a set may lose: floor(n * (1 - t)).
+             .withColumn("d_max", F.floor(F.col("n") * (den - num) / den).cast("int")))
+    deepest = int(max_words * (den - num) // den)
+    level = sized.select("set_id", "words", "n", "d_max", F.array().cast("array<int>").alias("gone"),
+                         F.lit(-1).alias("last"))
+    levels = [level]
+    for _ in range(deepest):
+        level = (level.where(F.size("gone") < F.col("d_max"))
+                 .select("set_id", "words", "n", "d_max", "gone",
+                         F.explode(F.sequence(F.col("last") + 1, F.col("n") - 1)).alias("next"))
+                 .where(F.col("next") < F.col("n"))
+                 .select("set_id", "words", "n", "d_max",
+                         F.array_append("gone", F.col("next")).alias("gone"), F.col("next").alias("last")))
+        levels.append(level)
+    every = levels[0]
+    for more in levels[1:]:
+        every = every.unionByName(more)
+    members = every.select(
+        "set_id", F.size("gone").alias("d"),
+        F.filter("words", lambda w, i: ~F.array_contains(F.col("gone"), i)).alias("sig"))
+    centres = members.groupBy("sig").agg(F.min(F.struct("d", "set_id")).alias("c"))
+    c = F.size("sig")
+    # d1 + d2 <= c * (1 - t) / t, in integers.
+    fits = (F.col("d") + F.col("c.d")) * num <= c * (den - num)
+    return (members.join(centres, "sig")
+            .where(fits & (F.col("set_id") != F.col("c.set_id")))
+            .select(F.col("set_id").alias("a"), F.col("c.set_id").alias("b")))
+
+
+def long_set_pairs(sets: DataFrame, threshold: Fraction, max_words: int) -> DataFrame:
+    """Verified pairs in which at least one set has more than ``max_words`` words."""
+    num, den = threshold.numerator, threshold.denominator
+    # The shortest set that can reach the threshold with a longer one.
+    shortest = (max_words + 1) * num // den
+    near = sets.where(F.size("words") >= shortest)
+    pairs = similar_pairs(near, threshold)
+    sizes = near.select("set_id", F.size("words").alias("n"))
+    return (pairs.join(sizes.withColumnRenamed("set_id", "a").withColumnRenamed("n", "na"), "a")
+            .join(sizes.withColumnRenamed("set_id", "b").withColumnRenamed("n", "nb"), "b")
+            .where(F.greatest("na", "nb") > max_words).select("a", "b"))
+
+
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest ``label`` of each node's component.
 
@@ -88,13 +148,14 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
 
 
 def title_clusters(titles: DataFrame, threshold: Fraction = Fraction(4, 5),
-                   title: str = "product_name") -> DataFrame:
+                   title: str = "product_name", max_signature_words: int = 20) -> DataFrame:
     """(product_name_sha256, cluster_id, cluster_size) for every key."""
     keyed = word_sets(titles, title)
     # Keys with the same word set are always linked: merge them first.
     sets = keyed.groupBy("words").agg(F.min("key").alias("set_id"))
     members = keyed.join(sets, "words").select("key", "set_id")
-    edges = similar_pairs(sets, threshold)
+    edges = (signature_links(sets, threshold, max_signature_words)
+             .unionByName(long_set_pairs(sets, threshold, max_signature_words)))
     labels = connected_labels(sets.select(F.col("set_id").alias("id"), F.col("set_id").alias("label")), edges)
     clustered = members.join(labels.withColumnRenamed("id", "set_id"), "set_id")
     size = Window.partitionBy("label")
