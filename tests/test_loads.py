@@ -125,3 +125,22 @@ def test_replay_matches_runs_one_by_one_and_resumes(spark, small, scratch):
     assert resumed.select(*cols).exceptAll(table.select(*cols)).count() == 0
     assert table.select(*cols).exceptAll(resumed.select(*cols)).count() == 0
     assert sorted(r["run_id"] for r in journal2.collect()) == [r for r, _ in runs]
+
+
+def test_replay_run_outcomes_laws(spark, small):
+    from pyspark.sql import functions as F
+    schedule = read_table(spark, small, "load_schedule")
+    journal = sorted(loads.replay_run_outcomes(spark, small).collect(), key=lambda r: r["run_id"])
+    assert [r["run_id"] for r in journal] == sorted(r["run_id"] for r in schedule.collect())
+    initial_mark = read_table(spark, small, "current_prices").agg(F.max(loads.TS)).first()[0]
+    mark = initial_mark
+    for r in journal:
+        assert r["outcome"] in ("loaded", "unchanged", "failed")
+        assert r["mark_before"] == mark
+        if r["outcome"] == "loaded":
+            assert r["mark_after"] > r["mark_before"]
+        else:
+            assert r["mark_after"] == r["mark_before"]
+        mark = r["mark_after"]
+    final = loads.replay_load_schedule(spark, small).agg(F.max(loads.TS)).first()[0]
+    assert final == mark
