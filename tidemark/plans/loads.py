@@ -184,8 +184,11 @@ class Stopped(RuntimeError):
 
 def _journal(spark: SparkSession, state: str) -> list[dict]:
     """Committed runs recorded under ``state``, in run order (empty before the
-    first commit). One small record per run: the schedule, not the data."""
-    entries = [json.loads(t) for t in read_markers(spark, os.path.join(state, "journal"))]
+    first commit). One small record per group of runs: the schedule, not the
+    data."""
+    entries = []
+    for text in read_markers(spark, os.path.join(state, "journal")):
+        entries.extend(json.loads(text)["runs"])
     for e in entries:
         e["ingest_date"] = dt.date.fromisoformat(e["ingest_date"])
         for k in ("mark_before", "mark_after"):
@@ -193,31 +196,32 @@ def _journal(spark: SparkSession, state: str) -> list[dict]:
     return sorted(entries, key=lambda e: e["run_id"])
 
 
-def _commit(spark: SparkSession, state: str, run: RunResult, after, base: str | None,
-            delta: str | None) -> None:
-    record = {"run_id": run.run_id, "ingest_date": run.ingest_date.isoformat(),
-              "outcome": run.outcome,
-              "mark_before": run.mark_before.isoformat() if run.mark_before else None,
-              "mark_after": after.isoformat() if after else None, "base": base, "delta": delta}
-    write_marker(spark, os.path.join(state, "journal", f"run_{run.run_id:012d}.json"), json.dumps(record))
+def _record(run: RunResult, after, base: str | None, delta: str | None) -> dict:
+    return {"run_id": run.run_id, "ingest_date": run.ingest_date.isoformat(),
+            "outcome": run.outcome,
+            "mark_before": run.mark_before.isoformat() if run.mark_before else None,
+            "mark_after": after.isoformat() if after else None, "base": base, "delta": delta}
 
 
 def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
            runs: Sequence[tuple[int, dt.date]], state: str, per_platform: bool = False,
-           compact_every: int | None = None, stop_after: int | None = None
-           ) -> tuple[DataFrame, DataFrame]:
+           runs_per_commit: int = 8, compact_every: int | None = None,
+           stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply ``runs`` in run_id order to ``initial`` and return the final
     table and the journal of run outcomes.
 
-    Each run is committed before the next starts: the rows it keeps are
-    written to a new folder under ``state/deltas`` and its outcome ('loaded',
-    'unchanged', 'failed'), marks, delta and base version are recorded in
-    ``state/journal``. A run's cost follows the size of its day, not of the
-    table. The table after run i is the base version merged with the deltas
-    up to i; it is compacted into a new base every ``compact_every`` runs and
-    at the end. Calling again with the same ``state`` resumes after the last
-    committed run, so no run is applied twice; ``stop_after`` stops after
-    that many runs, to exercise restarts. Nothing is ever overwritten: every
+    Outcomes and marks follow from one per-day summary, so runs are committed
+    in groups of ``runs_per_commit`` consecutive runs: the rows each loaded
+    run of the group keeps (tagged with its run_id) are written to one new
+    folder under ``state/deltas``, then one record under ``state/journal``
+    lists every run of the group with its outcome ('loaded', 'unchanged',
+    'failed'), marks, delta and base version. A group's cost follows the size
+    of its days, not of the table. The table is the base version merged with
+    the deltas in run order; it is compacted into a new base once
+    ``compact_every`` deltas are pending, and at the end. Calling again with
+    the same ``state`` resumes after the last committed group, so no run is
+    applied twice; ``stop_after`` stops after the group that reaches that
+    many runs, to exercise restarts. Nothing is ever overwritten: every
     attempt writes folders of its own.
     """
     runs = sorted(runs)
@@ -230,7 +234,8 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
     todo = [r for r in runs if last_id is None or r[0] > last_id]
     stats = day_stats(rows, sorted({d for _, d in todo})) if todo else {}
     plan = plan_runs(todo, stats, mark)
-    pending = [e["delta"] for e in done if e["delta"] and e["base"] == base]
+    # Runs of one group share their delta, so each delta is listed once.
+    pending = list(dict.fromkeys(e["delta"] for e in done if e["delta"] and e["base"] == base))
 
     def compact():
         nonlocal base, base_df, pending
@@ -241,19 +246,26 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
         write_table(merge_runs(base_df, kept), new_base)
         base, base_df, pending = new_base, spark.read.parquet(new_base), []
 
-    for i, run in enumerate(plan, start=1):
+    step = max(1, runs_per_commit)
+    for start in range(0, len(plan), step):
+        group = plan[start:start + step]
+        loaded = [r for r in group if r.outcome == "loaded"]
         delta = None
-        if run.outcome == "loaded":
-            delta = os.path.join(state, "deltas", f"run_{run.run_id}_{attempt}")
-            write_table(kept_rows(spark, rows, [run], per_platform), delta)
-        after = stats[run.ingest_date][0] if run.outcome == "loaded" else run.mark_before
-        _commit(spark, state, run, after, base, delta)
+        if loaded:
+            delta = os.path.join(state, "deltas",
+                                 f"runs_{group[0].run_id}_{group[-1].run_id}_{attempt}")
+            write_table(kept_rows(spark, rows, loaded, per_platform), delta)
+        records = [_record(r, stats[r.ingest_date][0] if r.outcome == "loaded" else r.mark_before,
+                           base, delta if r.outcome == "loaded" else None) for r in group]
+        write_marker(spark, os.path.join(state, "journal", f"runs_{group[-1].run_id:012d}.json"),
+                     json.dumps({"runs": records}))
         if delta:
             pending.append(delta)
             if compact_every and len(pending) >= compact_every:
                 compact()
-        if stop_after is not None and i >= stop_after and i < len(plan):
-            raise Stopped(f"stopped after run {run.run_id}")
+        finished = start + len(group)
+        if stop_after is not None and finished >= stop_after and finished < len(plan):
+            raise Stopped(f"stopped after run {group[-1].run_id}")
     compact()
     entries = _journal(spark, state)
     journal = spark.createDataFrame(
