@@ -121,15 +121,16 @@ def kept_rows(spark: SparkSession, rows: DataFrame, plan: Sequence[RunResult],
     """The rows each loaded run keeps, tagged with ``run_id``: strictly newer
     than the run's mark, then the newest per key (or per key and platform)."""
     loaded = [r for r in plan if r.outcome == "loaded"]
-    # Each run reads only its own folder; folder and mark are literals, so
-    # the folder filter reaches the Parquet scan.
-    parts = [rows.where((F.col("ingest_date") == F.lit(r.ingest_date))
-                        & (F.col(TS) > F.lit(r.mark_before)))
-             .select(F.lit(r.run_id).cast("bigint").alias("run_id"), *TABLE_COLUMNS)
-             for r in loaded]
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
+    # A day loads at most once (its run moves the mark past all its rows), so
+    # the loaded runs form a small table keyed by day, one row per run: it is
+    # joined by broadcast, and the day list is a literal that reaches the
+    # Parquet scan, so only those folders are read, once.
+    runs = spark.createDataFrame([(r.ingest_date, r.run_id, r.mark_before) for r in loaded],
+                                 "_day date, run_id bigint, _mark timestamp_ntz")
+    days = rows.where(F.col("ingest_date").isin([r.ingest_date for r in loaded]))
+    candidates = (days.join(F.broadcast(runs), F.col("ingest_date") == F.col("_day"))
+                  .where(F.col(TS) > F.col("_mark"))
+                  .select("run_id", *TABLE_COLUMNS))
     keys = ["run_id"] + (PAIR if per_platform else ["product_name_sha256"])
     return latest_per_key(candidates, keys, TS,
                           tie_break=[lowest_price_first(), F.col("product_name")])
