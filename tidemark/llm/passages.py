@@ -12,7 +12,7 @@ documents have are then extended to whole windows, which are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,94 +22,98 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.work import documents, packed, text_key, unpack_text
+from tidemark.llm.work import documents, packed, settle, text_key, unpack_text
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
+_NO_ID = (1 << 63) - 1
 
 
-def word_hashes(words: list[bytes], seed: int = 0) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(seed)), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def run_hashes(hashes: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
+def run_hashes(hashes: np.ndarray, length: int, starts: np.ndarray, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
     """A hash of the ``length`` words from each of ``starts`` on."""
     out = np.zeros(len(starts), np.uint64)
     for i in range(length):
-        out = (out ^ hashes[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ hashes[starts + i]) * np.uint64(factor)
         out ^= out >> np.uint64(29)
     return out
 
 
-def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a document's anchors."""
-    at = np.arange(max(len(hashes) - ANCHOR + 1, 0))
-    at = at[np.isin(at % PERIOD, COVER)]
-    return at, run_hashes(hashes, ANCHOR, at)
+def anchors(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and 48-bit hashes of the anchors among words that stand ``at`` a
+    place in their document with ``left`` words from there on."""
+    rest = at % PERIOD
+    starts = np.flatnonzero(np.logical_or.reduce([rest == r for r in COVER]) & (left >= ANCHOR))
+    return starts, (run_hashes(hashes, ANCHOR, starts) >> np.uint64(16)).view(np.int64)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column("doc_id").to_numpy(), batch.column("text")
-        for at in range(0, len(ids), 256):
-            found = [np.unique(anchors(word_hashes(t.as_py().encode().split()))[1]) for t in texts.slice(at, 256)]
+        ids, texts = batch.column("doc").to_numpy(), batch.column("text").cast(pa.binary())
+        for some in range(0, len(ids), 256):
+            words = [t.split() for t in texts.slice(some, 256).to_pylist()]
+            sizes = np.array([len(w) for w in words])
+            left = np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())
+            starts, found = anchors(word_hashes(list(chain.from_iterable(words))), np.repeat(sizes, sizes) - left, left)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(found).view(np.int64)),
-                pa.array(np.repeat(ids[at:at + 256], [len(x) for x in found]))], names=["anchor", "doc_id"])
+                pa.array(found), pa.array(np.repeat(ids[some:some + 256], sizes)[starts])], names=["anchor", "doc"])
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows around shared anchors, each with two hashes of its words."""
+    """Windows around shared anchors, each with two hashes of its words. The
+    number of the text among those of its id stands in the place's upper half."""
     for batch in batches:
-        for doc, key, text, shared in zip(batch["doc_id"], batch["text_key"], batch["packed"], batch["shared"]):
-            words = unpack_text(text).encode().split()
-            hashes = word_hashes(words)
-            at, own = anchors(hashes)
-            at = at[np.isin(own.view(np.int64), shared)]
-            starts = np.unique((at[:, None] - np.arange(PERIOD)).ravel())
-            starts = starts[(starts >= 0) & (starts + WINDOW <= len(words))]
-            other = word_hashes(words, 1)
-            yield pd.DataFrame({"a": run_hashes(hashes, WINDOW, starts).view(np.int64),
-                                "b": run_hashes(other, WINDOW, starts).view(np.int64),
-                                "doc_id": doc, "text_key": key, "start": starts.astype(np.int32)})
-
-
-_RESULT = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
-                        T.StructField("kept", T.StringType())])
-
-
-def kept_words(words: list[bytes], starts) -> list[bytes]:
+        parts = [(np.zeros(0, np.int64),) * 4]
+        for doc, key, raw, texts, shared in zip(*(batch[c] for c in ("doc", "text_key", "packed", "texts", "shared"))):
+            number = np.flatnonzero(np.asarray(texts) == key)
+            if not len(number):
+                continue  # a copy of an earlier document
+            hashes = word_hashes(unpack_text(raw).encode().split())
+            n = len(hashes)
+            at, own = anchors(hashes, np.arange(n), n - np.arange(n))
+            open_ = np.zeros(n + PERIOD, bool)
+            at = at[np.isin(own, shared)]
+            for before in range(PERIOD):
+                open_[at - before] = True  # below 0 wraps into the padding
+            starts = np.flatnonzero(open_[:max(n - WINDOW + 1, 0)])
+            parts.append((run_hashes(hashes, WINDOW, starts).view(np.int64),
+                          (run_hashes(hashes, WINDOW, starts, 0xD6E8FEB86659FD93) >> np.uint64(33)).view(np.int64),
+                          np.full(len(starts), doc), starts + (int(number[0]) << 32)))
+        a, b, docs, places = map(np.concatenate, zip(*parts))
+        yield pd.DataFrame({"a": a, "b": b.astype(np.int32), "doc": docs, "place": places})
+
+
+def kept_words(words: list[bytes], starts: np.ndarray) -> list[bytes]:
     """``words`` without those in a window that begins at one of ``starts``."""
-    if starts is None or not len(starts):
+    if not len(starts):
         return words
     edges = np.zeros(len(words) + 1, np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, np.asarray(starts) + WINDOW, -1)
+    np.add.at(edges, starts + WINDOW, -1)
     return [w for w, inside in zip(words, np.cumsum(edges)) if not inside]
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, starts)``: where the windows begin that also start in
-    a document with a smaller id. Documents without an id take no part."""
-    known = docs.where("doc_id is not null and text is not null")
-    found = known.select("doc_id", "text").mapInArrow(_anchors, "anchor long, doc_id long")
-    first, last = (f("doc_id").over(Window.partitionBy("anchor")) for f in (F.min, F.max))
-    shared = found.select("anchor", "doc_id", first.alias("first"), last.alias("last")).where("first < last").groupBy(
-        "doc_id").agg(F.collect_list("anchor").alias("shared"))
-    windows = known.select("doc_id", text_key().alias("text_key"), packed("text").alias("packed")).join(
-        shared, "doc_id").mapInPandas(_windows, "a long, b long, doc_id long, text_key long, start int")
-    earliest = F.min("doc_id").over(Window.partitionBy("a", "b"))
-    return windows.select("doc_id", "text_key", "start", earliest.alias("earliest")).where("earliest < doc_id").groupBy(
-        "doc_id", "text_key").agg(F.collect_list("start").alias("starts"))
+_RESULT = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+                        T.StructField("kept", T.StringType())])
 
 
 @F.pandas_udf(_RESULT)
-def _kept(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+def _kept(docs: pd.Series, keys: pd.Series, raws: pd.Series, texts: pd.Series, places: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, at in zip(map(unpack_text, texts), starts):
-        words = (text or "").encode().split()
-        kept = kept_words(words, at)
+    for doc, key, raw, firsts, found in zip(docs, keys, raws, texts, places):
+        words = unpack_text(raw).encode().split()
+        kept = words
+        if doc != _NO_ID:
+            number = np.flatnonzero(np.asarray([] if firsts is None else firsts) == key)
+            if not len(number):  # a copy: every window started in the earlier document
+                kept = words if len(words) < WINDOW else []
+            elif found is not None:
+                found = np.asarray(found)
+                kept = kept_words(words, found[found >> 32 == number[0]] & 0xFFFFFFFF)
         rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
     return pd.DataFrame(rows, columns=_RESULT.names)
 
@@ -123,10 +127,25 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
     Null, empty and shorter texts lose nothing, nor do documents without an
     id; rows that repeat an id do not count as earlier than each other.
     """
-    rows = docs.select("doc_id", text_key().alias("text_key"), packed("text").alias("packed"))
-    starts = repeated_windows(docs)
-    return rows.join(starts, ["doc_id", "text_key"], "left").select("doc_id", _kept("packed", "starts").alias("k")).select(
-        "doc_id", "k.*")
+    rows = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    known = rows.where(F.col("doc") < _NO_ID)
+    # Of equal texts only the earliest can be the first to have a window.
+    texts = settle(known.groupBy(text_key().alias("text_key"), F.length("text").alias("n")).agg(
+        F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list("text_key").alias("texts")), "first-texts")
+
+    found = known.mapInArrow(_anchors, "anchor long, doc long")
+    first, last = (f("doc").over(Window.partitionBy("anchor")) for f in (F.min, F.max))
+    shared = found.select("anchor", "doc", first.alias("first"), last.alias("last")).where("first < last").groupBy(
+        "doc").agg(F.collect_list("anchor").alias("shared"))
+    # Both joins below deal the texts out by id, so Spark does that once.
+    full = rows.select("doc", text_key().alias("text_key"), packed("text").alias("packed"))
+    windows = full.join(shared.join(texts, "doc"), "doc").mapInPandas(_windows, "a long, b int, doc long, place long")
+    earliest = F.min("doc").over(Window.partitionBy("a", "b"))
+    places = windows.select("doc", "place", earliest.alias("earliest")).where("earliest < doc").groupBy("doc").agg(
+        F.collect_list("place").alias("places"))
+    return full.join(texts.join(places, "doc", "left"), "doc", "left").select(
+        F.when(F.col("doc") < _NO_ID, F.col("doc")).alias("doc_id"),
+        _kept("doc", "text_key", "packed", "texts", "places").alias("k")).select("doc_id", "k.*")
 
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
