@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,14 +87,21 @@ def _wanted_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc", "at", "line", "text", "first", "second"])
 
 
-def _neighbourhoods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.itertuples():
-            n = len(row.text)
-            # Where the first half is shared, the edit is in the second, and vice versa.
-            first, last = 0 if row.second else (n - 1) // 2, n if row.first else n - (n - 1) // 2
-            yield pd.DataFrame({"variant": variants(row.text, first, last), "deleted": np.r_[-1, first:last],
-                                "doc": row.doc, "at": row.at, "line": row.line})
+        for some in range(0, batch.num_rows, 256):
+            part = batch.slice(some, 256)
+            hashes, places = [], []
+            for text, first_shared, second_shared in zip(*(part.column(c).to_pylist() for c in ("text", "first", "second"))):
+                n = len(text)
+                # Where the first half is shared, the edit is in the second, and vice versa.
+                first, last = 0 if second_shared else (n - 1) // 2, n if first_shared else n - (n - 1) // 2
+                hashes.append(variants(text, first, last))
+                places.append(np.r_[-1, first:last].astype(np.int32))
+            rows = part.select(["doc", "at", "line"]).take(np.repeat(np.arange(len(hashes)), [len(h) for h in hashes]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(hashes)), pa.array(np.concatenate(places)), *rows.columns],
+                names=["variant", "deleted", "doc", "at", "line"])
 
 
 def near_lines(docs: DataFrame, seen: DataFrame) -> DataFrame:
@@ -113,7 +121,7 @@ def near_lines(docs: DataFrame, seen: DataFrame) -> DataFrame:
         _wanted_lines, "doc long, at int, line binary, text string, first boolean, second boolean"), "line-texts")
 
     place = F.struct("doc", "at", "line")
-    spread = texts.repartition(F.xxhash64("line") % 1024).mapInPandas(
+    spread = texts.repartition("line").mapInArrow(
         _neighbourhoods, "variant long, deleted int, doc long, at int, line binary")
     # Lines that differ in the character at one place share the variant and the
     # place, so at most an alphabet of lines meets here. A line that is itself a
