@@ -124,7 +124,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     lent = {firsts[block]: before for before, block in zip([order[-1], *order[:-1]], order)} if order else {}
     placed = rows.select("doc", F.xxhash64("text").alias("tie"), packed("text").alias("packed")).mapInPandas(
         _placed(bounds, lent), "doc long, tie long, packed binary, block int, lent boolean")
-    return placed.repartition(max(blocks, 1), "block").sortWithinPartitions("block", "lent", "doc", "tie").mapInPandas(
+    return placed.repartitionById(max(blocks, 1), "block").sortWithinPartitions("block", "lent", "doc", "tie").mapInPandas(
         _compared, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                    "near_edited double, near_next double, common_start long")
 
