@@ -13,6 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tidemark.session import ensure_checkpoint_dir
+
 TABLES = ["price_observations", "current_prices", "feed_files", "load_schedule", "split_targets"]
 
 
@@ -26,10 +28,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session)
     yield session
 
 

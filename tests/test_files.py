@@ -56,3 +56,28 @@ def test_split_writes_exact_files_and_header_only_files(spark, scratch):
         "product_name,sale_price,ingest_timestamp_utc,ecommerce_name"
     got = sorted((r["output_name"], r["product_name"]) for r in back.collect())
     assert got == [("first.csv", "a"), ("padded.csv", "b")]
+
+
+def test_export_keeps_wall_clock_times_in_any_zone(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Helsinki")
+    try:
+        # 03:30 does not exist in that zone on this day.
+        times = spark.sql("SELECT timestamp_ntz'2024-03-31 03:30:00' AS t, timestamp_ntz'2024-10-27 03:30:00.5' AS u")
+        files.write_csv(times, os.path.join(scratch, "zone"))
+        back = files.read_written_csv(spark, os.path.join(scratch, "zone"), times.schema).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(back) == (dt.datetime(2024, 3, 31, 3, 30), dt.datetime(2024, 10, 27, 3, 30, 0, 500000))
+
+
+def test_split_keeps_all_rows_when_files_are_limited(spark, scratch):
+    rows = spark.createDataFrame([(f"p{i}", 1.0, "2025-01-03 3:50:52", "ecommerce_01") for i in range(10)],
+                                 "product_name string, sale_price double, ingest_timestamp_utc string, ecommerce_name string")
+    targets = spark.createDataFrame([(1, "2025-01-03 3:50:52", "all.csv")],
+                                    "target_id bigint, batch_text string, output_name string")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "4")
+    try:
+        assert files.split_batches(spark, rows, targets, os.path.join(scratch, "limited")).count() == 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")

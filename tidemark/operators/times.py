@@ -1,34 +1,12 @@
-"""Parsing batch times once per distinct text instead of once per row.
-
-A feed holds a few batch times per day, so the distinct batch-time texts
-number in the hundreds while rows number in the billions. The texts are
-deduplicated and parsed on the executors; when there are at most
-``MAX_LOOKUP`` of them the small parsed table is brought back (its size is
-checked by fetching at most one more row than allowed), broadcast, and every
-row gets its time from a hash lookup. Beyond that bound each row is parsed
-where it lies, so nothing unbounded ever reaches the driver.
-"""
+"""Batch times parsed from their text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.times import parse_ingest_ts
 
-MAX_LOOKUP = 100_000
-
 
 def with_parsed_times(df: DataFrame, col: str = "ingest_timestamp_utc", out: str = "batch_time") -> DataFrame:
     """``df`` plus ``out``: the lenient parse of text column ``col``."""
-    texts = df.select(col).where(F.col(col).isNotNull()).distinct()
-    parsed = texts.select(F.col(col).alias("_text"), parse_ingest_ts(col).alias(out))
-    rows = parsed.limit(MAX_LOOKUP + 1).collect()
-    if len(rows) > MAX_LOOKUP:
-        return df.withColumn(out, parse_ingest_ts(col))
-    schema = T.StructType([T.StructField("_text", T.StringType()),
-                           T.StructField(out, T.TimestampNTZType())])
-    table = df.sparkSession.createDataFrame(rows, schema)
-    return (df.join(F.broadcast(table), F.col(col) == F.col("_text"), "left")
-            .drop("_text"))
+    return df.withColumn(out, parse_ingest_ts(col))

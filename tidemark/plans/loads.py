@@ -36,7 +36,9 @@ from tidemark.operators.incremental import (
     BROADCAST_SOURCE_ROWS, PAIR, TABLE_COLUMNS, TS, high_water_mark, keep_latest, newer_than_mark,
     upsert)
 from tidemark.operators.latest import latest_per_key, lowest_price_first
+from tidemark.operators.quality import check_report
 from tidemark.session import work_dir
+from tidemark.sources.files import external_csv, partition_folder
 from tidemark.sources.landing import land_records, landing_records, read_landed
 from tidemark.sources.tables import read_markers, read_table, write_marker, write_table
 
@@ -88,7 +90,10 @@ def strict_rows(day_rows: DataFrame, day: dt.date) -> DataFrame:
 
 def load_initial(obs: DataFrame, day: dt.date, dedup: bool = False) -> DataFrame:
     """First load (or full refresh) of one day: every cleaned row, or with
-    ``dedup`` the newest row per (key, platform)."""
+    ``dedup`` the newest row per (key, platform). A day that was never
+    delivered is an error."""
+    if folder(obs, day).isEmpty():
+        raise FileNotFoundError(f"no rows for ingest_date={day}")
     rows = strict_rows(cleaned(folder(obs, day)), day)
     return keep_latest(rows, per_platform=True) if dedup else rows
 
@@ -206,13 +211,14 @@ def _record(run: RunResult, after, base: str | None, delta: str | None) -> dict:
 
 def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
            runs: Sequence[tuple[int, dt.date]], state: str, per_platform: bool = False,
-           runs_per_commit: int = 8, compact_every: int | None = None,
+           runs_per_commit: int = 1, compact_every: int | None = None,
            stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply ``runs`` in run_id order to ``initial`` and return the final
     table and the journal of run outcomes.
 
-    Outcomes and marks follow from one per-day summary, so runs are committed
-    in groups of ``runs_per_commit`` consecutive runs: the rows each loaded
+    Outcomes and marks follow from one per-day summary. Each run is committed
+    before the next starts; where that matters less than speed, runs can be
+    committed in groups of ``runs_per_commit``: the rows each loaded
     run of the group keeps (tagged with its run_id) are written to one new
     folder under ``state/deltas``, then one record under ``state/journal``
     lists every run of the group with its outcome ('loaded', 'unchanged',
@@ -289,6 +295,25 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_csv_day(spark: SparkSession, feed: str, target: DataFrame | None, day: dt.date | None = None,
+                 name: str = "delivered_prices") -> tuple[DataFrame, DataFrame]:
+    """The daily job end to end: the table after loading the CSV files in
+    ``feed/ingest_date=day`` (default: today, UTC), and the check report on it.
+
+    The files show up as the external table ``name``. Without a ``target``
+    all cleaned rows make the first table. The new table is written to a
+    folder of its own, so a run that fails, on a missing folder or on a price
+    or time that does not parse, leaves the old one as it was. Failed checks
+    are reported and undo nothing.
+    """
+    day = day or dt.datetime.now(dt.timezone.utc).date()
+    path = partition_folder(spark, feed, day)
+    rows = external_csv(spark, name, path).withColumn("ingest_date", F.lit(day))
+    new = load_initial(rows, day) if target is None else run_incremental(spark, rows, target, day)
+    table = _write_and_read(spark, new, "current_prices_day")
+    return table, check_report(table)
+
+
 # Queries over a table root -------------------------------------------------
 
 
@@ -362,13 +387,15 @@ def upsert_change_summary(spark: SparkSession, root: str, day: dt.date = DEFAULT
         unless_failed(n_target - hit_rows).alias("n_untouched"))
 
 
-def replay_load_schedule(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every requested run of the load schedule, in run_id order."""
+def replay_load_schedule(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Apply every requested run of the load schedule, in run_id order. With
+    the ``state`` folder of a stopped call it goes on after the last run
+    committed there."""
     obs = read_table(spark, root, "price_observations")
     schedule = read_table(spark, root, "load_schedule").select("run_id", "ingest_date")
     runs = [(r["run_id"], r["ingest_date"]) for r in schedule.collect()]
     initial = read_table(spark, root, "current_prices")
-    table, _ = replay(spark, initial, cleaned(obs), runs, work_dir(spark, "replay"))
+    table, _ = replay(spark, initial, cleaned(obs), runs, state or work_dir(spark, "replay"))
     return table
 
 
@@ -396,16 +423,18 @@ def repair_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(spark, repair_keys(table), "current_prices_repaired")
 
 
-def load_landing_days(spark: SparkSession, root: str) -> DataFrame:
+def load_landing_days(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Validate the landed files, then load each landing day in date order.
 
     Quarantined records (bad timestamps included) never reach the load, so
     no day fails; each day is one incremental run committed before the next.
+    With the ``state`` folder of a stopped call it goes on after the last day
+    committed there.
     """
     feed = read_table(spark, root, "feed_files")
     records = landing_records(feed)
-    state = work_dir(spark, "landing_loads")
-    landed = land_records(records, os.path.join(state, "landed"))
+    state = state or work_dir(spark, "landing_loads")
+    landed = land_records(records, os.path.join(state, f"landed_{uuid.uuid4().hex[:8]}"))
     good = read_landed(spark, landed, "good")
     days = [r["ingest_date"] for r in good.select("ingest_date").distinct().orderBy("ingest_date").collect()]
     runs = list(enumerate(days, start=1))

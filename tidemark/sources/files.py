@@ -72,6 +72,15 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
             .drop("_id", "_first"))
 
 
+def partition_folder(spark: SparkSession, root: str, day: dt.date) -> str:
+    """The folder ``root/ingest_date=day``; an error if it does not exist."""
+    folder = os.path.join(root, f"ingest_date={day.isoformat()}")
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        raise FileNotFoundError(f"no ingest folder {folder}")
+    return folder
+
+
 def read_partition(spark: SparkSession, root: str, ingest_date: dt.date | None = None,
                    schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Rows of the one folder ``root/ingest_date=D`` (default: today, UTC).
@@ -80,10 +89,7 @@ def read_partition(spark: SparkSession, root: str, ingest_date: dt.date | None =
     reading as empty. The date is not added as a column.
     """
     day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
-    folder = os.path.join(root, f"ingest_date={day.isoformat()}")
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        raise FileNotFoundError(f"no ingest folder {folder}")
+    folder = partition_folder(spark, root, day)
     df = spark.read.options(**CSV_READ).schema(schema).csv(folder)
     df = df.withColumn("source_file", _relative_file(F.col("_metadata.file_path")))
     return with_line_numbers(df)
@@ -99,9 +105,9 @@ def csv_text_columns(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.BinaryType):
             c = F.lower(F.hex(c))
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-            frac = F.rtrim(F.date_format(c, "SSSSSS"), F.lit("0"))
-            c = F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
+            # The cast keeps a wall-clock time as it is; a date format would
+            # read it in the session's zone, where that time may not exist.
+            c = c.cast("string")
         out.append(c.alias(f.name))
     return df.select(*out)
 
@@ -125,8 +131,8 @@ def name_single_files(spark: SparkSession, staged: str, out: str, column: str,
                       names: Sequence[str]) -> list[str]:
     """Give each ``column=<name>`` folder's one CSV part its exact name ``out/<name>``.
 
-    Returns the paths written. Used when outputs must have exact file names,
-    as for one file per requested batch.
+    Returns the names that had a folder. Fails if a folder holds more than one
+    part, since all but one would be lost.
     """
     jvm = spark.sparkContext._jvm
     fs, _ = _fs(spark, out)
@@ -134,10 +140,13 @@ def name_single_files(spark: SparkSession, staged: str, out: str, column: str,
     done = []
     for name in names:
         folder = jvm.org.apache.hadoop.fs.Path(os.path.join(staged, f"{column}={escape_path(name)}"))
+        if not fs.exists(folder):
+            continue
         parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        target = jvm.org.apache.hadoop.fs.Path(os.path.join(out, name))
-        fs.rename(parts[0], target)
-        done.append(os.path.join(out, name))
+        if len(parts) != 1:
+            raise RuntimeError(f"{len(parts)} part files for {name}")
+        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(os.path.join(out, name)))
+        done.append(name)
     return done
 
 
@@ -148,29 +157,22 @@ def escape_path(value: str) -> str:
 
 
 def split_batches(spark: SparkSession, df: DataFrame, targets: DataFrame, out: str,
-                  ts: str = "ingest_timestamp_utc", max_targets: int = 10_000) -> DataFrame:
+                  ts: str = "ingest_timestamp_utc") -> DataFrame:
     """Write each target's rows (``ts`` text equal to ``batch_text``) to the
     file ``out/<output_name>``; targets without rows get a header-only file.
 
-    Targets are a small control table: their number is checked before they
-    are broadcast. Rows matching no target are not written. Returns the
-    written rows read back, with ``output_name`` first.
+    Rows matching no target are not written. Returns the written rows read
+    back, with ``output_name`` first.
     """
-    n_targets = targets.count()
-    if n_targets > max_targets:
-        raise ValueError(f"{n_targets} split targets; at most {max_targets} are broadcast")
-    picked = df.join(F.broadcast(targets.select("batch_text", "output_name")),
-                     F.col(ts) == F.col("batch_text")).drop("batch_text")
+    picked = df.join(targets.select("batch_text", "output_name"), F.col(ts) == F.col("batch_text")).drop("batch_text")
     staged = out.rstrip("/") + "_staged"
     cols = [c for c in df.columns]
     # One task per target, so each target's rows form exactly one file.
     (csv_text_columns(picked.select("output_name", *cols))
-     .repartition("output_name").write.mode("overwrite").options(**CSV_WRITE)
+     .repartition("output_name").write.mode("overwrite").options(**CSV_WRITE).option("maxRecordsPerFile", 0)
      .partitionBy("output_name").csv(staged))
-    present = picked.select("output_name").distinct()
-    names = [r["output_name"] for r in targets.select("output_name").collect()]
-    have = {r["output_name"] for r in present.collect()}
-    name_single_files(spark, staged, out, "output_name", sorted(have))
+    names = sorted({r["output_name"] for r in targets.select("output_name").collect()})
+    have = set(name_single_files(spark, staged, out, "output_name", names))
     empty_schema = csv_text_columns(df.select(*cols).limit(0)).schema
     for name in sorted(set(names) - have):
         header_only = os.path.join(staged, "empty", name)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -300,34 +301,41 @@ def price_load_stream(spark: SparkSession, obs: DataFrame, initial: DataFrame, o
     """Apply each ingest folder once, in date order, as a daily incremental
     load of the current-price table.
 
-    Arriving rows are staged per micro-batch. A folder counts as complete once
-    a file of a later folder has arrived (files arrive oldest first), and all
-    remaining folders are complete when the available input is exhausted.
-    Complete folders are applied through ``loads.replay``, whose journal
-    makes every day's run happen exactly once across restarts. Returns the
-    table after the last applied day.
+    Arriving rows are staged per micro-batch. A folder is complete once a file
+    of a later folder has arrived (files arrive oldest first); it is then
+    applied through ``loads.replay``, whose journal makes every day's run
+    happen exactly once across restarts. The newest folder may still grow: the
+    returned table includes what has arrived of it, but the day stays open, so
+    a later call applies it again with the files that came since.
     """
     log = BatchLog(spark, out)
     state = os.path.join(out, "loads")
 
-    def staged() -> DataFrame:
-        return log.read("rows", RAW_SCHEMA).drop("batch_id")
+    def days_seen() -> list[dt.date]:
+        return sorted({dt.date.fromisoformat(d) for e in log.entries() for d in e["days"]})
 
-    def apply(days: list[dt.date]) -> DataFrame | None:
-        if not days:
-            return None
-        runs = [(_run_id(d), d) for d in sorted(days)]
-        table, _ = loads.replay(spark, initial, loads.cleaned(staged()), runs, state)
+    def staged(days: list[dt.date]) -> DataFrame:
+        return log.read("rows", RAW_SCHEMA).drop("batch_id").where(F.col("ingest_date").isin(days))
+
+    def apply(days: list[dt.date]) -> DataFrame:
+        table, _ = loads.replay(spark, initial, loads.cleaned(staged(days)), [(_run_id(d), d) for d in days], state)
         return table
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if not log.committed(batch_id):
             rows = write_output(batch.select(*RAW_SCHEMA.names), log.new_folder("rows", batch_id))
-            log.commit(batch_id, {"rows": rows})
-        days = sorted(r[0] for r in staged().select("ingest_date").distinct().collect())
-        apply(days[:-1])
+            days = spark.read.schema(RAW_SCHEMA).parquet(rows).select("ingest_date").distinct().collect()
+            log.commit(batch_id, {"rows": rows}, days=[r[0].isoformat() for r in days if r[0]])
+        if complete := days_seen()[:-1]:
+            apply(complete)
 
     run_available(obs, checkpoint, each)
-    days = sorted(r[0] for r in staged().select("ingest_date").distinct().collect())
-    table = apply(days)
-    return table if table is not None else initial
+    days = days_seen()
+    if not days:
+        return initial
+    table = apply(days[:-1]) if days[:-1] else initial
+    try:
+        newest = loads.run_incremental(spark, staged(days[-1:]), table, days[-1])
+    except loads.LoadFailed:
+        return table
+    return spark.read.parquet(write_output(newest, os.path.join(out, "tables", uuid.uuid4().hex)))
