@@ -21,9 +21,11 @@ from tidemark.llm.work import documents
 
 MARKER = "▁"
 MODEL = "piece_bpe_32k.model"
-# Words remembered per worker, and bytes of text encoded at once.
-REMEMBERED = 500_000
-CHUNK = 4 << 20
+# Words remembered per worker, bytes of text encoded at once, and bytes of new
+# words searched together.
+REMEMBERED = 300_000
+CHUNK = 2 << 20
+TOGETHER = 1 << 19
 # Below the worst piece by this much: the score of an uncovered character.
 UNCOVERED = 10.0
 
@@ -212,7 +214,7 @@ class Encoder:
             size = 0
             part: list[bytes] = []
             for w in [*group, None]:
-                if part and (w is None or size > CHUNK // 4):
+                if part and (w is None or size > TOGETHER):
                     self.known.update(zip(part, (x.tobytes() for x in self.encode_words(part))))
                     part, size = [], 0
                 if w is not None:
