@@ -21,7 +21,7 @@ from tidemark.llm.work import documents
 
 MARKER = "▁"
 MODEL = "piece_bpe_32k.model"
-# Words remembered per worker, bytes of text encoded at once, and bytes of new
+# Words remembered per task, bytes of text encoded at once, and bytes of new
 # words searched together.
 REMEMBERED = 300_000
 CHUNK = 2 << 20
@@ -231,8 +231,17 @@ def model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-# One encoder per model file in each worker, with the words it remembers.
-_encoders: dict[str, Encoder] = {}
+def _encoded(encoder: Encoder, part: pa.RecordBatch) -> pa.RecordBatch:
+    texts = part.column("text").to_pylist()
+    ids = encoder.encode([t or "" for t in texts])
+    counts = np.array([len(x) for x in ids], np.int64)
+    offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([*(t is None for t in texts), False]))
+    return pa.RecordBatch.from_arrays([
+        part.column("doc_id"),
+        pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32())),
+        pa.array(counts),
+        pa.array([None if t is None else encoder.decode(x) for t, x in zip(texts, ids)], pa.string()),
+    ], names=["doc_id", "piece_ids", "n_pieces", "decoded"])
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -244,24 +253,14 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     text gives nulls and 0 pieces, an empty one no ids. Each row is encoded on
     its own, so repeated rows get equal results.
     """
-    path = path or model_path()
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_pieces(path))
+    sent = docs.sparkSession.sparkContext.broadcast(Encoder(*read_pieces(path or model_path())))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(path) or _encoders.setdefault(path, Encoder(*vocabulary.value))
+        encoder = sent.value
         for batch in batches:
             for part in slices(batch, "text", CHUNK):
-                texts = part.column("text").to_pylist()
-                ids = encoder.encode([t or "" for t in texts])
-                null = np.array([t is None for t in texts])
-                counts = np.array([len(x) for x in ids], np.int64)
-                offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.r_[null, False])
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"),
-                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32())),
-                    pa.array(counts),
-                    pa.array([None if t is None else encoder.decode(x) for t, x in zip(texts, ids)], pa.string()),
-                ], names=["doc_id", "piece_ids", "n_pieces", "decoded"])
+                yield _encoded(encoder, part)
+        encoder.known = {}  # workers live on; the next task may need the memory
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, piece_ids array<int>, n_pieces long, decoded string")
 
