@@ -127,10 +127,13 @@ def test_replay_matches_runs_one_by_one_and_resumes(spark, small, scratch):
     assert sorted(r["run_id"] for r in journal2.collect()) == [r for r, _ in runs]
 
 
-def test_replay_run_outcomes_laws(spark, small):
+def test_replay_run_outcomes_laws(spark, small, scratch):
     from pyspark.sql import functions as F
     schedule = read_table(spark, small, "load_schedule")
-    journal = sorted(loads.replay_run_outcomes(spark, small).collect(), key=lambda r: r["run_id"])
+    state = os.path.join(scratch, "state")
+    final = loads.replay_load_schedule(spark, small, state).agg(F.max(loads.TS)).first()[0]
+    # The second call finds all runs committed and applies none again.
+    journal = sorted(loads.replay_run_outcomes(spark, small, state).collect(), key=lambda r: r["run_id"])
     assert [r["run_id"] for r in journal] == sorted(r["run_id"] for r in schedule.collect())
     initial_mark = read_table(spark, small, "current_prices").agg(F.max(loads.TS)).first()[0]
     mark = initial_mark
@@ -142,5 +145,4 @@ def test_replay_run_outcomes_laws(spark, small):
         else:
             assert r["mark_after"] == r["mark_before"]
         mark = r["mark_after"]
-    final = loads.replay_load_schedule(spark, small).agg(F.max(loads.TS)).first()[0]
     assert final == mark

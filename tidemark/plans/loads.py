@@ -399,7 +399,7 @@ def replay_load_schedule(spark: SparkSession, root: str, state: str | None = Non
     return table
 
 
-def replay_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def replay_run_outcomes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The journal of the scheduled replay: one row per requested run, in
     run order, with its outcome ('loaded', 'unchanged' or 'failed') and the
     table's high-water mark before and after it.
@@ -407,13 +407,14 @@ def replay_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     A run is 'failed' when its folder holds batch-time text that does not
     parse (the strict load refuses the day), 'unchanged' when nothing in its
     folder is newer than the mark (late, replayed or empty days), and
-    'loaded' otherwise, moving the mark to the folder's newest time.
+    'loaded' otherwise, moving the mark to the folder's newest time. ``state``
+    as in :func:`replay_load_schedule`.
     """
     obs = read_table(spark, root, "price_observations")
     schedule = read_table(spark, root, "load_schedule").select("run_id", "ingest_date")
     runs = [(r["run_id"], r["ingest_date"]) for r in schedule.collect()]
     initial = read_table(spark, root, "current_prices")
-    _, journal = replay(spark, initial, cleaned(obs), runs, work_dir(spark, "replay"))
+    _, journal = replay(spark, initial, cleaned(obs), runs, state or work_dir(spark, "replay"))
     return journal
 
 
