@@ -7,6 +7,7 @@ import re
 
 from tests.conftest import duck
 from tidemark.functions import sql_text as S
+from tidemark.operators.similarity import title_clusters
 from tidemark.plans.matching import product_listing_clusters
 
 
@@ -49,12 +50,20 @@ def test_made_up_titles(spark):
     rows = [("Green Tea 50 Bags 0001",), ("green  tea 50 bags 0001",), ("Green Tea 50 Bags 0001 Travel",),
             ("Rice 1kg",), ("!!!",), (None,)]
     df = spark.createDataFrame(rows, "product_name string")
-    from tidemark.operators.similarity import title_clusters
     got = title_clusters(df).collect()
     sizes = sorted(r["cluster_size"] for r in got)
     assert sizes == [1, 3, 3, 3]
 
 
+def test_long_chain_of_similar_titles_is_one_cluster(spark):
+    # Made-up titles: each shares nine of ten words with the next one only.
+    titles = [(" ".join(f"w{j:03}" for j in range(i, i + 10)),) for i in range(250)]
+    got = title_clusters(spark.createDataFrame(titles, "product_name string")).collect()
+    assert len(got) == 250
+    assert {r["cluster_size"] for r in got} == {250}
+    assert {bytes(r["cluster_id"]) for r in got} == {min(bytes(r["product_name_sha256"]) for r in got)}
+
+
 def test_listing_matches_agree_on_product_codes(spark, small):
     from tidemark.plans.matching import listing_match_embeddings
     rows = listing_match_embeddings(spark, small).collect()
@@ -80,7 +89,6 @@ def test_gram_weights_are_unit_vectors(spark):
 
 def test_random_titles_match_brute_force_on_both_link_paths(spark):
     import random
-    from tidemark.operators.similarity import title_clusters
     # Made-up titles from a small vocabulary, so many sets overlap heavily
     # and some signatures are shared by many titles.
     rng = random.Random(7)

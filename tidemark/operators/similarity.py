@@ -18,8 +18,7 @@ than ``max_signature_words`` words take the prefix-filtering path instead:
 words are ordered rarest first, two sets can only reach the threshold if
 they share a word among the first ``n - ceil(t * n) + 1`` of either, and
 each candidate pair is verified with exact integer arithmetic. Components
-are found by repeated minimum-label propagation over the links,
-checkpointing the labels each round so the plan stays short.
+are found in rounds over the links, checkpointed so the plan stays short.
 """
 
 from __future__ import annotations
@@ -125,26 +124,30 @@ def long_set_pairs(sets: DataFrame, threshold: Fraction, max_words: int) -> Data
             .where(F.greatest("na", "nb") > max_words).select("a", "b"))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest ``label`` of each node's component.
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """``(id, label)`` for every node of ``edges(a, b)``: the smallest node of
+    its component.
 
-    ``nodes`` has ``id`` and a starting ``label``; ``edges`` has ``a``, ``b``.
-    Each round every node takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.
+    Each round every node first hands its larger neighbours, then its smaller
+    ones, to the smallest node it knows. Chains shrink by a factor each round,
+    so the number of rounds grows with the logarithm of the longest chain. It
+    ends once every node hangs on one label that hangs on no other.
     """
-    labels = nodes.select("id", "label").checkpoint()
-    both_ways = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both_ways = both_ways.checkpoint()
-    for _ in range(max_rounds):
-        offers = (both_ways.join(labels.withColumnRenamed("id", "b"), "b")
-                  .select(F.col("a").alias("id"), "label"))
-        new = (labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    while True:
+        ends = now.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            now.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        unsettled = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
+        if unsettled.isEmpty():
+            return now.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(
+                now.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct())
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a").select(F.explode(F.array(
+            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
+        now = smaller.select("e.a", "e.b").where("a <> b").distinct().checkpoint()
 
 
 def title_clusters(titles: DataFrame, threshold: Fraction = Fraction(4, 5),
@@ -156,8 +159,8 @@ def title_clusters(titles: DataFrame, threshold: Fraction = Fraction(4, 5),
     members = keyed.join(sets, "words").select("key", "set_id")
     edges = (signature_links(sets, threshold, max_signature_words)
              .unionByName(long_set_pairs(sets, threshold, max_signature_words)))
-    labels = connected_labels(sets.select(F.col("set_id").alias("id"), F.col("set_id").alias("label")), edges)
-    clustered = members.join(labels.withColumnRenamed("id", "set_id"), "set_id")
+    labels = connected_labels(edges).withColumnRenamed("id", "set_id")
+    clustered = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     size = Window.partitionBy("label")
     return clustered.select(F.col("key").alias("product_name_sha256"), F.col("label").alias("cluster_id"),
                             F.count(F.lit(1)).over(size).alias("cluster_size"))
