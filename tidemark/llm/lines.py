@@ -152,7 +152,8 @@ def _cleaner(least: int):
                 kept.append(line)
             rows.append((None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
-    return clean
+    # Or Spark would run it a second time for a filter on its result.
+    return clean.asNondeterministic()
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
