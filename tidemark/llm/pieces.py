@@ -24,8 +24,8 @@ MODEL = "piece_bpe_32k.model"
 # Words remembered per task, bytes of text encoded at once, and bytes of new
 # words searched together.
 REMEMBERED = 300_000
-CHUNK = 2 << 20
-TOGETHER = 1 << 19
+CHUNK = 1 << 20
+TOGETHER = 1 << 17
 # Below the worst piece by this much: the score of an uncovered character.
 UNCOVERED = 10.0
 
