@@ -67,24 +67,50 @@ def test_long_chain_of_similar_titles_is_one_cluster(spark):
 def test_listing_matches_agree_on_product_codes(spark, small):
     from tidemark.plans.matching import listing_match_embeddings
     rows = listing_match_embeddings(spark, small).collect()
-    assert rows
+    assert {r["ecommerce_name"] for r in rows} == {"ecommerce_01", "ecommerce_02"}
 
     def codes(t):
         return {w for w in t.split() if len(w) == 6 and any(c.isdigit() for c in w)}
 
-    agree = sum(1 for r in rows if codes(r["title_01"]) & codes(r["title_02"]))
+    agree = sum(1 for r in rows if codes(r["title"]) & codes(r["match_title"]))
     assert agree / len(rows) >= 0.9
-    assert all(bytes(r["product_name_sha256_01"]) != bytes(r["product_name_sha256_02"]) for r in rows)
+    assert all(bytes(r["product_name_sha256"]) != bytes(r["match_sha256"]) for r in rows)
 
 
-def test_gram_weights_are_unit_vectors(spark):
-    from pyspark.sql import functions as F
-    from tidemark.plans.matching import gram_weights
-    # Made-up titles.
-    docs = spark.createDataFrame([(b"a", "green tea"), (b"b", "green tea bags"), (b"c", "x")],
-                                 "key binary, text string")
-    norms = gram_weights(docs).groupBy("key").agg(F.sum(F.col("w") * F.col("w")).alias("n")).collect()
-    assert len(norms) == 3 and all(abs(r["n"] - 1.0) < 1e-9 for r in norms)
+def test_best_matches_equal_brute_force(spark):
+    import math
+    import random
+    from tidemark.plans.matching import best_matches, word_vectors
+    # Made-up titles: a few words are in most of them, many in one or two.
+    rng = random.Random(11)
+    vocab = [f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(400)]
+    texts = sorted({" ".join(rng.sample(vocab, rng.randint(1, 7))) for _ in range(120)} | {"alone"})
+    sides = {t: rng.choice([["p1"], ["p2"], ["p1", "p2"]]) for t in texts}
+    rows = [(t.encode(), side, t) for t in texts for side in sides[t]]
+    vectors = word_vectors(spark.createDataFrame(rows, "key binary, ecommerce_name string, text string")).checkpoint()
+    got = {(bytes(r.key), r.platform): (r.similarity, bytes(r.other)) for r in best_matches(vectors).collect()}
+
+    words = {t: set(t.split()) for t in texts}
+    square = {w: (math.log((len(texts) + 1) / (sum(w in x for x in words.values()) + 1)) + 1) ** 4 for w in set(vocab) | {"alone"}}
+
+    def similarity(a, b):
+        return sum(square[w] for w in words[a] & words[b]) / math.sqrt(
+            sum(square[w] for w in words[a]) * sum(square[w] for w in words[b]))
+
+    assert len(got) == len(rows)
+    for key, side, text in rows:
+        found, other = got[key, side]
+        best = max(similarity(text, t) for t in texts if t != text and set(sides[t]) - {side})
+        assert abs(found - best) < 1e-9 and abs(similarity(text, other.decode()) - best) < 1e-9
+        assert other != key and set(sides[other.decode()]) - {side}
+
+
+def test_match_accuracy_bands(spark, small):
+    from tidemark.plans.matching import _listing_texts, listing_match_accuracy
+    rows = listing_match_accuracy(spark, small).collect()
+    assert sum(r.n_matches for r in rows) == _listing_texts(spark, small).count()
+    assert all(r.band_pct in range(0, 100, 5) and r.n_agree <= r.n_coded <= r.n_matches for r in rows)
+    assert max(rows, key=lambda r: r.band_pct).agree_share > 0.9
 
 
 def test_random_titles_match_brute_force_on_both_link_paths(spark):

@@ -56,7 +56,11 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def price_history_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of equal consecutive batch prices as validity intervals."""
-    bp = batch_prices(spark, root)
+    return intervals_of(batch_prices(spark, root))
+
+
+def intervals_of(bp: DataFrame) -> DataFrame:
+    """The validity intervals of the batch prices ``bp``."""
     w = _series(bp)
     starts = bp.withColumn(
         "_new", F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1))
