@@ -90,8 +90,11 @@ def test_upsert_null_keys_never_match(spark):
         [(b"k", "a", 1.0, "ecommerce_01", None), (None, "b", 2.0, "ecommerce_01", None)], CURRENT_SCHEMA)
     source = spark.createDataFrame(
         [(b"k", "a2", None, "ecommerce_01", None), (None, "b2", 3.0, "ecommerce_01", None)], CURRENT_SCHEMA)
-    for n in (None, 2):
-        got = sorted((r["product_name"], r["sale_price"]) for r in upsert(target, source, source_rows=n).collect())
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for most in (usual, "-1"):  # with the source broadcast, and with both sides shuffled
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+        got = sorted((r["product_name"], r["sale_price"]) for r in upsert(target, source).collect())
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
         assert got == [("a2", None), ("b", 2.0), ("b2", 3.0)]
 
 

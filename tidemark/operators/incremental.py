@@ -22,10 +22,6 @@ TABLE_COLUMNS = ["product_name_sha256", "product_name", "sale_price",
 PAIR = ["product_name_sha256", "ecommerce_name"]
 TS = "ingest_timestamp_utc"
 
-# Largest source, in rows, that the upsert broadcasts instead of shuffling the
-# target; above it both sides are shuffled by key.
-BROADCAST_SOURCE_ROWS = 2_000_000
-
 
 def high_water_mark(target: DataFrame, ts: str = TS) -> DataFrame:
     """One row: ``mark`` = newest non-NULL time, ``n_rows`` = all rows."""
@@ -49,8 +45,7 @@ def keep_latest(source: DataFrame, per_platform: bool = False) -> DataFrame:
                           tie_break=[lowest_price_first(), F.col("product_name")])
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = tuple(PAIR),
-           source_rows: int | None = None) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
     """Merge ``source`` (unique on ``keys``) into ``target``.
 
     Every target row equal to a source row on all keys takes all of that row's
@@ -58,24 +53,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = tuple(PAI
     target rows are kept, duplicates included. Keys compare with plain
     equality, so NULL keys never match.
 
-    When ``source_rows`` is known and small, the source is broadcast and the
-    target is only scanned, never shuffled; otherwise a full outer join
-    shuffles both sides by key.
+    ``source`` is used three times and is best read from files: Spark then
+    knows its size, and where that is small enough to broadcast, the target is
+    only scanned, never shuffled.
     """
-    cols = target.columns
-    keys = list(keys)
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in cols]).withColumn("_hit", F.lit(True))
+    cols, keys = target.columns, list(keys)
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_hit"))
     cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-    merged = [F.when(F.col("_hit"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
-    if source_rows is not None and source_rows <= BROADCAST_SOURCE_ROWS:
-        s = F.broadcast(s)
-        updated = target.join(s, cond, "left").select(*merged)
-        # Keys of source rows that found a partner, from a map-side join over
-        # the target's key columns; the rest of the source is inserted.
-        hit = (target.select(*keys).join(s.select(*[f"_s_{k}" for k in keys]), cond, "inner")
-               .select(*[F.col(f"_s_{k}").alias(k) for k in keys]).distinct())
-        fresh = source.join(hit, keys, "left_anti")
-        return updated.unionByName(fresh.select(*cols))
-    t = target.withColumn("_in_t", F.lit(True))
-    joined = t.join(s, cond, "full_outer")
-    return joined.select(*merged)
+    updated = target.join(s, cond, "left").select(
+        *[F.when(F.col("_hit"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    # Keys of the source rows that found a partner; the other rows are inserted.
+    hit = target.select(*keys).join(s.select(*[f"_s_{k}" for k in keys]), cond).select(*keys).distinct()
+    return updated.unionByName(source.join(hit, keys, "left_anti").select(*cols))

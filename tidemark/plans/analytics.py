@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import sql_text as S
 from tidemark.plans.observations import (
     KEY, PAIR, PLATFORM, TS, batch_prices, observations, valid_observations)
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, written
 
 PLATFORM_A, PLATFORM_B = "ecommerce_01", "ecommerce_02"
 
@@ -96,11 +96,13 @@ def cross_platform_price_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def vanished_listings(spark: SparkSession, root: str) -> DataFrame:
     """Per platform batch: listings present, newly appeared, and gone since the previous batch."""
-    bp = batch_prices(spark, root).select(*PAIR, TS)
+    bp = written(batch_prices(spark, root).select(*PAIR, TS), "listed")
     times = bp.select(PLATFORM, TS).distinct()
     tw = Window.partitionBy(PLATFORM).orderBy(TS)
-    times = times.select(PLATFORM, TS, F.lag(TS).over(tw).alias("prev_time"),
-                         F.lead(TS).over(tw).alias("next_time"))
+    # One row per batch: read from files, it is joined without shuffling the
+    # listings by their few batch times.
+    times = written(times.select(PLATFORM, TS, F.lag(TS).over(tw).alias("prev_time"),
+                                 F.lead(TS).over(tw).alias("next_time")), "batch_times")
     own = _series(bp)
     rows = bp.select(*PAIR, TS, F.lag(TS).over(own).alias("own_prev"),
                      F.lead(TS).over(own).alias("own_next"))

@@ -33,14 +33,14 @@ from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, product_key
 from tidemark.operators.times import with_parsed_times
 from tidemark.operators.incremental import (
-    BROADCAST_SOURCE_ROWS, PAIR, TABLE_COLUMNS, TS, high_water_mark, keep_latest, newer_than_mark,
+    PAIR, TABLE_COLUMNS, TS, high_water_mark, keep_latest, newer_than_mark,
     upsert)
 from tidemark.operators.latest import latest_per_key, lowest_price_first
 from tidemark.operators.quality import check_report
 from tidemark.session import work_dir
 from tidemark.sources.files import external_csv, partition_folder
 from tidemark.sources.landing import land_records, landing_records, read_landed
-from tidemark.sources.tables import read_markers, read_table, write_marker, write_table
+from tidemark.sources.tables import read_markers, read_table, write_marker, write_table, written
 
 DEFAULT_DAY = dt.date(2025, 1, 1)
 
@@ -67,12 +67,12 @@ def folder(obs: DataFrame, day: dt.date) -> DataFrame:
 
 
 def day_stats(rows: DataFrame, days: Sequence[dt.date]) -> dict[dt.date, tuple]:
-    """Per day: (newest time, has bad text, row count). One row per day
+    """Per day: (newest time, has bad text). One row per day
     reaches the driver, so the size follows the calendar, not the data."""
     picked = rows.where(F.col("ingest_date").isin(list(days)))
     stats = picked.groupBy("ingest_date").agg(
-        F.max(TS).alias("mx"), F.max("_bad").alias("bad"), F.count(F.lit(1)).alias("n"))
-    return {r["ingest_date"]: (r["mx"], bool(r["bad"]), r["n"]) for r in stats.collect()}
+        F.max(TS).alias("mx"), F.max("_bad").alias("bad"))
+    return {r["ingest_date"]: (r["mx"], bool(r["bad"])) for r in stats.collect()}
 
 
 def table_mark(target: DataFrame):
@@ -110,7 +110,7 @@ def plan_runs(runs: Sequence[tuple[int, dt.date]], stats: dict, mark) -> list[Ru
     """Outcome and mark of each run, in run order, from the per-day summary."""
     out = []
     for run_id, day in runs:
-        mx, bad, _ = stats.get(day, (None, False, 0))
+        mx, bad = stats.get(day, (None, False))
         if bad:
             out.append(RunResult(run_id, day, "failed", mark))
             continue
@@ -141,7 +141,7 @@ def kept_rows(spark: SparkSession, rows: DataFrame, plan: Sequence[RunResult],
                           tie_break=[lowest_price_first(), F.col("product_name")])
 
 
-def merge_runs(target: DataFrame, kept: DataFrame, source_bound: int | None = None) -> DataFrame:
+def merge_runs(target: DataFrame, kept: DataFrame) -> DataFrame:
     """The table after upserting the kept rows of several runs in run order.
 
     A listing ends with the row of the last run that kept it; rows with a
@@ -149,19 +149,15 @@ def merge_runs(target: DataFrame, kept: DataFrame, source_bound: int | None = No
     """
     has_pair = F.col("product_name_sha256").isNotNull() & F.col("ecommerce_name").isNotNull()
     last = latest_per_key(kept.where(has_pair), PAIR, "run_id")
-    source = last.unionByName(kept.where(~has_pair)).select(*TABLE_COLUMNS)
-    small = source_bound is not None and source_bound <= BROADCAST_SOURCE_ROWS
-    return upsert(target, source, PAIR, source_rows=source_bound if small else None)
+    return upsert(target, written(last.unionByName(kept.where(~has_pair)).select(*TABLE_COLUMNS), "kept_rows"))
 
 
 def apply_runs(spark: SparkSession, target: DataFrame, rows: DataFrame,
-               plan: Sequence[RunResult], stats: dict, per_platform: bool = False) -> DataFrame:
+               plan: Sequence[RunResult], per_platform: bool = False) -> DataFrame:
     """The table after applying the planned runs in order, as one plan."""
-    loaded = [r for r in plan if r.outcome == "loaded"]
-    if not loaded:
+    if not any(r.outcome == "loaded" for r in plan):
         return target
-    bound = sum(stats[r.ingest_date][2] for r in loaded)
-    return merge_runs(target, kept_rows(spark, rows, plan, per_platform), bound)
+    return merge_runs(target, kept_rows(spark, rows, plan, per_platform))
 
 
 def run_incremental(spark: SparkSession, obs: DataFrame, target: DataFrame, day: dt.date,
@@ -172,7 +168,7 @@ def run_incremental(spark: SparkSession, obs: DataFrame, target: DataFrame, day:
     plan = plan_runs([(1, day)], stats, table_mark(target))
     if plan[0].outcome == "failed":
         raise LoadFailed(f"ingest_date={day} has unparseable batch times")
-    return apply_runs(spark, target, rows, plan, stats, per_platform)
+    return apply_runs(spark, target, rows, plan, per_platform)
 
 
 JOURNAL_SCHEMA = T.StructType([
@@ -289,12 +285,6 @@ def repair_keys(table: DataFrame) -> DataFrame:
     return fixed.unionByName(table.where(~has_pair)).select(*TABLE_COLUMNS)
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(spark, name)
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
 def load_csv_day(spark: SparkSession, feed: str, target: DataFrame | None, day: dt.date | None = None,
                  name: str = "delivered_prices") -> tuple[DataFrame, DataFrame]:
     """The daily job end to end: the table after loading the CSV files in
@@ -310,7 +300,7 @@ def load_csv_day(spark: SparkSession, feed: str, target: DataFrame | None, day:
     path = partition_folder(spark, feed, day)
     rows = external_csv(spark, name, path).withColumn("ingest_date", F.lit(day))
     new = load_initial(rows, day) if target is None else run_incremental(spark, rows, target, day)
-    table = _write_and_read(spark, new, "current_prices_day")
+    table = written(new, "current_prices_day")
     return table, check_report(table)
 
 
@@ -320,13 +310,13 @@ def load_csv_day(spark: SparkSession, feed: str, target: DataFrame | None, day:
 def load_prices_initial(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """First load of one day's folder: every row cleaned, keyed and typed."""
     obs = read_table(spark, root, "price_observations")
-    return _write_and_read(spark, load_initial(obs, day), "current_prices_initial")
+    return written(load_initial(obs, day), "current_prices_initial")
 
 
 def load_prices_initial_dedup(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """First load reduced to the newest row per (key, platform)."""
     obs = read_table(spark, root, "price_observations")
-    return _write_and_read(spark, load_initial(obs, day, dedup=True), "current_prices_initial_dedup")
+    return written(load_initial(obs, day, dedup=True), "current_prices_initial_dedup")
 
 
 def load_prices_incremental(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY,
@@ -335,7 +325,7 @@ def load_prices_incremental(spark: SparkSession, root: str, day: dt.date = DEFAU
     obs = read_table(spark, root, "price_observations")
     target = read_table(spark, root, "current_prices")
     new = run_incremental(spark, obs, target, day, per_platform)
-    return _write_and_read(spark, new, "current_prices_incremental")
+    return written(new, "current_prices_incremental")
 
 
 def load_prices_incremental_per_platform(spark: SparkSession, root: str,
@@ -349,9 +339,8 @@ def upsert_prices(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY) ->
     obs = read_table(spark, root, "price_observations")
     target = read_table(spark, root, "current_prices")
     rows = cleaned(folder(obs, day)).where(F.col(TS).isNotNull())
-    source = keep_latest(rows.select(*TABLE_COLUMNS), per_platform=True)
-    n = source.count()
-    return _write_and_read(spark, upsert(target, source, PAIR, source_rows=n), "current_prices_upsert")
+    source = written(keep_latest(rows.select(*TABLE_COLUMNS), per_platform=True), "kept_rows")
+    return written(upsert(target, source), "current_prices_upsert")
 
 
 def upsert_change_summary(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
@@ -421,7 +410,7 @@ def replay_run_outcomes(spark: SparkSession, root: str, state: str | None = None
 def repair_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """One row per non-NULL (key, platform), written to a new location."""
     table = read_table(spark, root, "current_prices")
-    return _write_and_read(spark, repair_keys(table), "current_prices_repaired")
+    return written(repair_keys(table), "current_prices_repaired")
 
 
 def load_landing_days(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

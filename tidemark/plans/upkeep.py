@@ -18,7 +18,7 @@ from tidemark.plans.loads import cleaned, replay
 from tidemark.plans.observations import KEY, PAIR, PLATFORM, TS, batch_prices_of, latest_prices, observations, valid
 from tidemark.session import work_dir
 from tidemark.sources.landing import land_records, landing_records, read_landed
-from tidemark.sources.tables import read_table, write_table
+from tidemark.sources.tables import read_table, write_table, written
 
 # Missed prices ----------------------------------------------------------------
 
@@ -36,7 +36,7 @@ def check_prices(table: DataFrame, latest: DataFrame) -> DataFrame:
 def repaired(table: DataFrame, checked: DataFrame) -> DataFrame:
     """``table`` with the stale and missing listings of ``checked`` brought up
     to date; all other rows stay as they are."""
-    return upsert(table, checked.where("status <> 'current'").select(*TABLE_COLUMNS), PAIR)
+    return upsert(table, checked.where("status <> 'current'").select(*TABLE_COLUMNS))
 
 
 def repair_missed_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -45,9 +45,7 @@ def repair_missed_prices(spark: SparkSession, root: str, out: str | None = None)
     runs = [(r["run_id"], r["ingest_date"]) for r in read_table(spark, root, "load_schedule").collect()]
     table, _ = replay(spark, read_table(spark, root, "current_prices"), cleaned(observations(spark, root)), runs,
                       work_dir(spark, "replay"), runs_per_commit=max(len(runs), 1))
-    checked_path = work_dir(spark, "checked_prices")
-    write_table(check_prices(table, latest_prices(spark, root)), checked_path)
-    checked = spark.read.parquet(checked_path)
+    checked = written(check_prices(table, latest_prices(spark, root)), "checked_prices")
     write_table(repaired(table, checked), out or work_dir(spark, "repaired_prices"))
     return checked.select(*PAIR, "status", "table_time", F.col(TS).alias("latest_time"), "sale_price")
 
@@ -74,9 +72,7 @@ def withdraw_delivery_day(spark: SparkSession, root: str, day: dt.date | None =
     delivered = cleaned(obs.where("product_name is not null")).select(*TABLE_COLUMNS, "ingest_date")
     earlier = read_table(spark, root, "current_prices").select(*TABLE_COLUMNS, F.lit(None).cast("date").alias("ingest_date"))
     rows = delivered.unionByName(earlier).dropna(subset=[*PAIR, TS])
-    path = work_dir(spark, "withdrawal")
-    write_table(without_delivery(rows, day), path)
-    listings = spark.read.parquet(path)
+    listings = written(without_delivery(rows, day), "withdrawal")
     served = listings.where("left is not null").select(
         KEY, "left.product_name", "left.sale_price", PLATFORM, F.col("left.time").alias(TS))
     write_table(served, out or work_dir(spark, "restored_prices"))

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.session import work_dir
+
 # Column layout of a delivered CSV batch: bound by position, all nullable.
 RAW_SCHEMA = T.StructType([
     T.StructField("product_name", T.StringType()),
@@ -68,6 +70,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     df.write.format(fmt).mode(mode).save(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new work folder and read back, so that several
+    uses repeat no work and Spark picks joins by its real size."""
+    path = work_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
