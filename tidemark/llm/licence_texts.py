@@ -103,3 +103,5 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
+
+FULL_TEXTS: list[tuple[str, str, int, str]] = []
