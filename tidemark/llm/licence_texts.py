@@ -104,4 +104,22 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
-FULL_TEXTS: list[tuple[str, str, int, str]] = []
+# Full texts of the longer licences, as licences.digests() gives them: first words
+# below the title, length and digest of the rest. Where a text has an appendix on
+# how to apply it, the terms alone are listed too. The text does not say whether
+# later versions are allowed, so it stands for the version itself.
+FULL_TEXTS: list[tuple[str, str, int, str]] = [
+    ("Apache-2.0", " terms and conditions for use", 9790, "6c23cccc0ad3521b281d77c05ebe4bff6ffa60ff4ad05ea3e92e07efe7c14d2f"),
+    ("Apache-2.0", " terms and conditions for use", 8774, "b6d2ede9e08138443b2fc196dadaaf41a9ff8e59231b74ae99832f27ff7cd28f"),
+    ("GPL-2.0-only", " everyone is permitted to copy", 16986, "961129d2887d2409c38efcb4ec5f248e41044b54306ce1db256797907436edb3"),
+    ("GPL-2.0-only", " everyone is permitted to copy", 14352, "7521f8f8d917eccadc7b2a4060cd7c2b258644088abbbc44a706e573ac8aef0f"),
+    ("GPL-3.0-only", " everyone is permitted to copy", 33328, "83cbc7090b47e5d60e2c47420e7373a62ae65555761e5a90cf5902ab59f4b197"),
+    ("GPL-3.0-only", " everyone is permitted to copy", 30890, "72c1ca8574f9687e0f90e665ab586be9c52fbeba9336533df1b2c3a57f045fbe"),
+    ("LGPL-2.0-only", " everyone is permitted to copy", 23991, "8cd7c71e6ea3914a0d6e3d141f416b99742e69fbaafa1034b97df6dde5f0d7de"),
+    ("LGPL-2.0-only", " everyone is permitted to copy", 22138, "f58bb9a5e11992779d2c88825261c584ed6f404ea70d45fd65be23ac6143815f"),
+    ("LGPL-2.1-only", " everyone is permitted to copy", 25073, "a506c592e2ea31b21833b0f07166e738fc56690face1df227df30e7fe05389ae"),
+    ("LGPL-2.1-only", " everyone is permitted to copy", 23221, "67e2e23649077d8e34d07ae684070242e3882f0ae8456b84f2241c5a643c9812"),
+    ("LGPL-3.0-only", " everyone is permitted to copy", 7019, "ff99071445bb62d4de75142520c082faa2f8a88e08b706e3e2eb2597d5ff8abe"),
+    ("MPL-2.0", " 1 definitions 1 1 contributor", 14209, "39def2db67f8dfca905b52b67877fafbfe60bef6f6b841600c124280555123fa"),
+    ("CC0-1.0", " creative commons corporation is not", 6611, "d84ec60e93c9ecec82f7b24240f87c44b1d91ee3bcf0de7c22bbcda7313d9c16"),
+]
