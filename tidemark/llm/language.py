@@ -84,9 +84,10 @@ class Model:
             for found in grams(piece):
                 n += len(found)
                 total += [row[found].sum(dtype=np.float64) for row in self.logs]
-        share = self.prior + total * min(1.0, EVIDENCE / max(n, 1))
+        # The prior is scaled too, or it would outweigh a long text in a rare language.
+        share = (self.prior + total) * min(1.0, EVIDENCE / max(n, 1))
         share = np.exp(share - share.max())
-        best = int(np.argmax(self.prior + total))
+        best = int(np.argmax(share))
         return self.langs[best], float(share[best] / share.sum())
 
 
