@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.polynomials import BASES, PRIME, codes, powers, prefix
 from tidemark.llm.work import documents, packed, settle, unpack_text
 
-# Shorter lines (brackets, list marks, single words) repeat by nature and stay.
+# Shorter lines are too alike to be matched by one edit; only their exact repeats go.
 MIN_CHARS = 12
 EDITS = 1
 
@@ -45,20 +45,28 @@ def _halves(line: str) -> list[int]:
     return list(found)
 
 
-def _long_lines(text: str | None, least: int) -> dict[str, int]:
-    """Each line of at least ``least`` characters, with its first place."""
+def _compared(line: str, least: int) -> bool:
+    """Whether repeats of ``line`` go: it has ``least`` characters, or is a phrase.
+    Brackets, list marks, numbers and single words repeat by nature and stay."""
+    return len(line) >= least or (sum(any(map(str.isalnum, word)) for word in line.split()) > 1
+                                  and any(map(str.isalpha, line)))
+
+
+def _compared_lines(text: str | None, least: int) -> dict[str, int]:
+    """Each line whose repeats go, with its first place."""
     found: dict[str, int] = {}
     for at, line in enumerate((text or "").split("\n")):
-        if len(line) >= least:
-            found.setdefault(line, at)
+        if line not in found and _compared(line, least):
+            found[line] = at
     return found
 
 
 def _occurrences(least: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(doc, _digest(line), _halves(line)) for doc, text in zip(batch["doc"], batch["text"])
-                                for line in _long_lines(text, least)], columns=["doc", "line", "halves"])
+            yield pd.DataFrame([(doc, _digest(line), _halves(line) if len(line) >= least else [])
+                                for doc, text in zip(batch["doc"], batch["text"])
+                                for line in _compared_lines(text, least)], columns=["doc", "line", "halves"])
     return rows
 
 
@@ -81,7 +89,7 @@ def _wanted_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc, text, wanted in zip(batch["doc"], batch["packed"], batch["wanted"]):
             sides = {x["line"]: (x["first"], x["second"]) for x in wanted}
-            for line, at in _long_lines(unpack_text(text), 0).items():
+            for line, at in _compared_lines(unpack_text(text), 0).items():
                 if (found := sides.get(_digest(line))) is not None:
                     rows.append((doc, at, _digest(line), line, *found))
         yield pd.DataFrame(rows, columns=["doc", "at", "line", "text", "first", "second"])
@@ -145,7 +153,7 @@ def _cleaner(least: int):
             lines = [] if text is None else text.split("\n")
             gone, kept, seen = set(() if gone is None else gone), [], set()
             for line in lines:
-                if len(line) >= least:
+                if _compared(line, least):
                     if line in seen or gone and _digest(line) in gone:
                         continue
                     seen.add(line)
@@ -163,7 +171,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     A line goes if it equals an earlier line or is one edit away from one;
     earlier means in a document with a smaller ``doc_id``, or higher up in the
     same one. What counts is the input: a line also goes if the earlier one
-    goes itself. Lines under ``min_chars`` characters stay. Documents without
+    goes itself. Of lines under ``min_chars`` characters only exact repeats go,
+    and those without letters or of a single word stay. Documents without
     an id come last and leave each other's lines alone, as do rows that repeat
     an id. A null text stays null and has no lines.
     """
