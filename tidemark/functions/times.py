@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import trim_ws
 
-# Shape of a batch time after trimming; groups are year, month, day, hour,
-# minute, second.
-TS_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# Shape of a batch time after trimming.
+TS_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,13 +24,8 @@ def _col(c: Column | str) -> Column:
 def parse_ingest_ts(c: Column | str) -> Column:
     """Lenient parse: the timestamp, or NULL when the text does not parse."""
     text = trim_ws(_col(c))
-    # One shape check and one split; try_* calls keep malformed text NULL
-    # instead of failing under ANSI mode.
-    pieces = F.split(text, "[-: ]")
-    part = [F.try_element_at(pieces, F.lit(i)).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = part
-    made = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(text.rlike(TS_SHAPE) & (second < 60), made)
+    # The cast alone would also accept dates without a time, fractions and "T".
+    return F.when(text.rlike(TS_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def ingest_ts_ok(c: Column | str) -> Column:
