@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.work import documents
+from tidemark.llm.work import documents, slices
 
 MARKER = "▁"
 MODEL = "piece_bpe_32k.model"
@@ -265,17 +265,6 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, piece_ids array<int>, n_pieces long, decoded string")
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about ``most`` bytes of ``column``, one row at least."""
-    sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-    if not len(sizes):
-        return
-    group = (np.cumsum(sizes) - sizes) // most
-    cuts = [0, *np.flatnonzero(np.diff(group)) + 1, len(sizes)]
-    for a, b in zip(cuts, cuts[1:]):
-        yield batch.slice(a, b - a)
-
-
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and the text decoded from them."""
     return encode_documents(documents(spark, root))

@@ -3,8 +3,12 @@ intermediates, and texts compressed for a shuffle."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,3 +60,14 @@ def packed(text: pd.Series) -> pd.Series:
 def text_key() -> F.Column:
     """With the id, tells apart rows that repeat an id with another text."""
     return F.coalesce(F.xxhash64("text"), F.lit(0))
+
+
+def slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``most`` bytes of ``column``, one row at least."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    if not len(sizes):
+        return
+    group = (np.cumsum(sizes) - sizes) // most
+    cuts = [0, *np.flatnonzero(np.diff(group)) + 1, len(sizes)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
