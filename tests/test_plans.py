@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from tidemark.plans import analytics, diagnostics, observations
+from tidemark.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -40,3 +41,18 @@ def test_rank_rows_laws(spark, small):
     steps = r.withColumn("prev", F.lag("ingest_timestamp_utc").over(w))
     assert steps.where("prev IS NULL AND rn > 1 AND ingest_timestamp_utc IS NOT NULL").count() == 0
     assert steps.where("ingest_timestamp_utc > prev").count() == 0
+
+
+def test_large_products_are_ranked_like_small_ones(spark, small):
+    whole = diagnostics.rank_product_rows(spark, small)
+    cut = diagnostics.rank_product_rows(spark, small, rows_per_task=20, buckets=3)
+    for ranked in (whole, cut):
+        rows = ranked.toPandas()
+        rows["key"] = rows["product_name_sha256"].map(lambda k: b"" if k is None else bytes(k))
+        time = rows["ingest_timestamp_utc"]
+        for _, group in rows.assign(time=time).sort_values("rn").groupby("key"):
+            assert list(group["rn"]) == list(range(1, len(group) + 1))
+            known = group["time"].dropna()
+            assert known.is_monotonic_decreasing and group["time"].iloc[:len(known)].notna().all()
+    # Offsets are counted for large keys only.
+    assert diagnostics.large_keys(read_table(spark, small, "price_observations"), 1_000_000).count() == 0

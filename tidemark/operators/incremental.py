@@ -65,3 +65,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = tuple(PAI
     # Keys of the source rows that found a partner; the other rows are inserted.
     hit = target.select(*keys).join(s.select(*[f"_s_{k}" for k in keys]), cond).select(*keys).distinct()
     return updated.unionByName(source.join(hit, keys, "left_anti").select(*cols))
+
+
+def upsert_bucketed(target: DataFrame, source: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
+    """:func:`upsert` for a target stored in buckets of ``keys``.
+
+    One full outer join does the whole merge. The target's buckets are the
+    join's partitions, so only ``source`` is shuffled, however large the two
+    are, and the result comes out in the same buckets.
+    """
+    cols = target.columns
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_hit"))
+    merged = target.join(s, [F.col(k) == F.col(f"_s_{k}") for k in keys], "full_outer")
+    return merged.select(*[F.when(F.col("_hit"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])

@@ -3,14 +3,15 @@
 Each check returns the violations as a DataFrame and passes when that is
 empty. ``check_report`` evaluates all eight declared checks with one scan for
 the row-level checks and one aggregation for key uniqueness; it changes no
-data.
+data. A load counts the row-level checks while it writes the table instead
+(``watched``), which saves that scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
@@ -62,30 +63,53 @@ def not_null_summary(df: DataFrame, cols: Sequence[str] = TABLE_COLUMNS) -> Data
     return long.select("column_name", "failures", (F.col("failures") == 0).alias("passed"))
 
 
+def row_counts(price_lo: float, price_hi: float, platforms: Sequence[str]) -> list[Column]:
+    """Failing rows of each check that looks at one row at a time."""
+    return [*[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in TABLE_COLUMNS],
+            F.count_if(out_of_range("sale_price", price_lo, price_hi)).alias("price_in_range"),
+            F.count_if(not_accepted("ecommerce_name", platforms)).alias("accepted_platform")]
+
+
+def _duplicates(df: DataFrame) -> DataFrame:
+    return unique_violations(df, PAIR).agg(
+        F.lit("unique_product_platform").alias("check_name"), F.count(F.lit(1)).alias("failures"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("failing_rows"))
+
+
 def check_report(df: DataFrame, price_lo: float = 0.0, price_hi: float = 10000.0,
                  platforms: Sequence[str] = ACCEPTED) -> DataFrame:
     """All eight checks with failure counts and the rows involved."""
-    row_level = df.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in TABLE_COLUMNS],
-        F.count_if(out_of_range("sale_price", price_lo, price_hi)).alias("price_in_range"),
-        F.count_distinct(F.when(not_accepted("ecommerce_name", platforms),
-                                F.col("ecommerce_name"))).alias("accepted_platform"),
-        F.count_if(not_accepted("ecommerce_name", platforms)).alias("_platform_rows"))
-    dup = unique_violations(df, PAIR).agg(
-        F.count(F.lit(1)).alias("failures"),
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("failing_rows"))
-    singles = [f"not_null_{c}" for c in TABLE_COLUMNS] + ["price_in_range"]
-    stack = row_level.select(F.explode(F.array(
-        *[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures"),
-                   F.col(n).alias("failing_rows")) for n in singles],
-        F.struct(F.lit("accepted_platform").alias("check_name"),
-                 F.col("accepted_platform").alias("failures"),
-                 F.col("_platform_rows").alias("failing_rows")))).alias("c")).select("c.*")
-    unique = dup.select(F.lit("unique_product_platform").alias("check_name"), "failures", "failing_rows")
-    report = unique.unionByName(stack)
+    values = F.count_distinct(F.when(not_accepted("ecommerce_name", platforms), F.col("ecommerce_name")))
+    counts = df.agg(*row_counts(price_lo, price_hi, platforms), values.alias("_values"))
+    names = [c for c in counts.columns if c != "_values"]
+    stack = counts.select(F.explode(F.array(*[F.struct(
+        F.lit(n).alias("check_name"), F.col("_values" if n == "accepted_platform" else n).alias("failures"),
+        F.col(n).alias("failing_rows")) for n in names])).alias("c")).select("c.*")
+    report = _duplicates(df).unionByName(stack)
     return report.select("check_name", "failures", "failing_rows", (F.col("failures") == 0).alias("passed"))
 
 
+def watched(df: DataFrame, price_lo: float = 0.0, price_hi: float = 10000.0,
+            platforms: Sequence[str] = ACCEPTED) -> tuple[DataFrame, Observation]:
+    """``df`` that counts the failing rows of its row-level checks while it is
+    written, and where the counts can be read afterwards."""
+    seen = Observation()
+    return df.observe(seen, *row_counts(price_lo, price_hi, platforms)), seen
+
+
+def watched_report(table: DataFrame, seen: Observation, platforms: Sequence[str] = ACCEPTED) -> DataFrame:
+    """:func:`check_report` of a table just written through :func:`watched`.
+
+    Only uniqueness still reads the table, and only its key columns; where
+    platforms were refused, their distinct codes are counted too.
+    """
+    found = seen.get
+    values = accepted_values_violations(table, "ecommerce_name", platforms).count() if found["accepted_platform"] else 0
+    rows = [(n, values if n == "accepted_platform" else rows, rows) for n, rows in found.items()]
+    counted = table.sparkSession.createDataFrame(rows, "check_name string, failures bigint, failing_rows bigint")
+    return _duplicates(table).unionByName(counted).select("*", (F.col("failures") == 0).alias("passed"))
+
+
 def assert_checks(report: DataFrame) -> None:
     """Raise ``QualityCheckError`` when any check in ``report`` failed.
 

@@ -17,7 +17,7 @@ from tidemark.functions.times import bad_ingest_ts, ingest_ts_ok, parse_ingest_t
 from tidemark.operators.numbering import number_by_blocks, salt
 from tidemark.plans.observations import (
     ACCEPTED_PLATFORMS, KEY, PLATFORM, PRICE_MAX, PRICE_MIN, TS, keyed, observations)
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, written
 
 
 def raw_name_hashes(spark: SparkSession, root: str) -> DataFrame:
@@ -139,19 +139,28 @@ def select_batch(spark: SparkSession, root: str, batch_text: str | None = None)
     return obs.where(F.col(TS) == value)
 
 
-def rank_product_rows(spark: SparkSession, root: str, buckets: int = 32) -> DataFrame:
+def large_keys(obs: DataFrame, rows: int) -> DataFrame:
+    """Keys (NULL included) that hold more than ``rows`` rows. Rows are counted
+    by title first, so each title is cleaned and hashed once."""
+    titles = obs.groupBy("product_name").agg(F.count(F.lit(1)).alias("_rows"))
+    return titles.groupBy(product_key("product_name").alias("_large")).agg(F.sum("_rows").alias("_rows")).where(
+        F.col("_rows") > rows).select("_large", F.lit(True).alias("_cut"))
+
+
+def rank_product_rows(spark: SparkSession, root: str, rows_per_task: int = 1_000_000, buckets: int = 32) -> DataFrame:
     """Number each key's rows newest first (NULL times last).
 
-    Rows of one key and time are spread over ``buckets`` salted blocks, so a
-    key holding a large share of all rows is numbered by many tasks.
+    A key with more than ``rows_per_task`` rows is numbered by many tasks: its
+    rows of one time are spread over ``buckets`` salted blocks.
     """
-    k = keyed(observations(spark, root)).select(
-        "source_file", "line_no", F.col("key").alias(KEY), F.col("batch_time").alias(TS))
-    k = k.withColumn("_salt", salt(["source_file", "line_no"], buckets))
+    obs = observations(spark, root)
+    k = keyed(obs).select("source_file", "line_no", F.col("key").alias(KEY), F.col("batch_time").alias(TS))
+    k = k.join(large_keys(obs, rows_per_task), F.col(KEY).eqNullSafe(F.col("_large")), "left").select(
+        *k.columns, F.coalesce("_cut", F.lit(False)).alias("_large"), salt(["source_file", "line_no"], buckets).alias("_salt"))
     ranked = number_by_blocks(
         k, [KEY], [TS, "_salt"],
         block_order=[F.col(TS).desc_nulls_last(), F.col("_salt")],
-        within_order=[F.col("source_file"), F.col("line_no")])
+        within_order=[F.col(TS).desc_nulls_last(), F.col("source_file"), F.col("line_no")], cut=F.col("_large"))
     return ranked.select("source_file", "line_no", KEY, TS, "rn")
 
 
@@ -214,22 +223,34 @@ def daily_load_readiness(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_keys") + F.coalesce(F.col("_null_key").cast("long"), F.lit(0))).alias("n_new_keys"))
 
 
+def possible_copies(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Files whose rows, in any order, seem to be those of another file too:
+    equal in number and in the sums of both halves of the row hashes."""
+    row = F.xxhash64(*fields)
+    sums = rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.shiftrightunsigned(row, 32)).alias("_high"),
+        F.sum(row.bitwiseAND(0xFFFFFFFF)).alias("_low"))
+    same = Window.partitionBy("_n", "_high", "_low")
+    return sums.withColumn("_files", F.count(F.lit(1)).over(same)).where("_files > 1").select("source_file")
+
+
 def resent_files(spark: SparkSession, root: str, line_block: int = 1_000_000) -> DataFrame:
     """Files that are line-by-line copies of another file.
 
-    Each file gets a 128-bit, order-aware fingerprint (two XOR-folded row
-    hashes over position and values) and its row count; files sharing both
-    are candidates, and each candidate is then compared row by row with the
-    smallest file name of its group, so the grouping is exact. Positions are
-    numbered in blocks of ``line_block`` lines, so a very large file is not
-    numbered by one task.
+    One aggregation finds the files that may be copies; only their rows are
+    read again, numbered and written out. Each of these files gets a 128-bit,
+    order-aware fingerprint (two XOR-folded row hashes over position and
+    values) and its row count; files sharing both are candidates, and each
+    candidate is then compared row by row with the smallest file name of its
+    group, so the grouping is exact. Positions are numbered in blocks of
+    ``line_block`` lines, so a very large file is not numbered by one task.
     """
     obs = observations(spark, root)
     fields = ["product_name", "sale_price", TS, PLATFORM]
-    rows = obs.select("source_file", "line_no", *fields,
-                      F.floor(F.col("line_no") / line_block).alias("_blk"))
-    rows = number_by_blocks(rows, ["source_file"], ["_blk"], [F.col("_blk")],
-                            [F.col("line_no")], out="_pos")
+    rows = obs.join(possible_copies(obs, fields), "source_file", "left_semi").select(
+        "source_file", "line_no", *fields, F.floor(F.col("line_no") / line_block).alias("_blk"))
+    rows = written(number_by_blocks(rows, ["source_file"], ["_blk"], [F.col("_blk")],
+                                    [F.col("line_no")], out="_pos"), "possible_copies")
     prints = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.bit_xor(F.xxhash64("_pos", *fields)).alias("_h1"),

@@ -141,34 +141,35 @@ def kept_rows(spark: SparkSession, rows: DataFrame, plan: Sequence[RunResult],
                           tie_break=[lowest_price_first(), F.col("product_name")])
 
 
-def merge_runs(target: DataFrame, kept: DataFrame) -> DataFrame:
-    """The table after upserting the kept rows of several runs in run order.
+def merge_runs(target: DataFrame, kept: DataFrame, merge=upsert) -> DataFrame:
+    """The table after upserting the kept rows of several runs in run order,
+    by ``merge`` (``upsert_bucketed`` for a table stored in buckets).
 
     A listing ends with the row of the last run that kept it; rows with a
     NULL in the pair never match, so every one of them is appended.
     """
     has_pair = F.col("product_name_sha256").isNotNull() & F.col("ecommerce_name").isNotNull()
     last = latest_per_key(kept.where(has_pair), PAIR, "run_id")
-    return upsert(target, written(last.unionByName(kept.where(~has_pair)).select(*TABLE_COLUMNS), "kept_rows"))
+    return merge(target, written(last.unionByName(kept.where(~has_pair)).select(*TABLE_COLUMNS), "kept_rows"))
 
 
 def apply_runs(spark: SparkSession, target: DataFrame, rows: DataFrame,
-               plan: Sequence[RunResult], per_platform: bool = False) -> DataFrame:
+               plan: Sequence[RunResult], per_platform: bool = False, merge=upsert) -> DataFrame:
     """The table after applying the planned runs in order, as one plan."""
     if not any(r.outcome == "loaded" for r in plan):
         return target
-    return merge_runs(target, kept_rows(spark, rows, plan, per_platform))
+    return merge_runs(target, kept_rows(spark, rows, plan, per_platform), merge)
 
 
 def run_incremental(spark: SparkSession, obs: DataFrame, target: DataFrame, day: dt.date,
-                    per_platform: bool = False) -> DataFrame:
+                    per_platform: bool = False, merge=upsert) -> DataFrame:
     """One daily run; raises ``LoadFailed`` (table unchanged) on bad text."""
     rows = cleaned(folder(obs, day))
     stats = day_stats(rows, [day])
     plan = plan_runs([(1, day)], stats, table_mark(target))
     if plan[0].outcome == "failed":
         raise LoadFailed(f"ingest_date={day} has unparseable batch times")
-    return apply_runs(spark, target, rows, plan, per_platform)
+    return apply_runs(spark, target, rows, plan, per_platform, merge)
 
 
 JOURNAL_SCHEMA = T.StructType([
