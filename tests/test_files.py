@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from tidemark.sources import files
+from tidemark.sources.tables import read_table
 
 # Made-up rows with values that CSV writers commonly damage.
 ROWS = [
@@ -81,3 +83,47 @@ def test_split_keeps_all_rows_when_files_are_limited(spark, scratch):
         assert files.split_batches(spark, rows, targets, os.path.join(scratch, "limited")).count() == 10
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+def test_columns_are_found_by_header(spark, scratch):
+    # Titles and prices are made up; the files differ in their columns' order.
+    contents = {
+        "a.csv": 'product_name,sale_price,ingest_timestamp_utc,ecommerce_name\n"Tea, ""green""",5,2025-01-02 3:00:00,e1\n,,,\n',
+        "b.csv": '﻿ingest_timestamp_utc,note,ecommerce_name,sale_price,product_name\n2025-01-02 03:00:00,x,e2,7.25,"two\nlines"\n',
+        "c.csv": "ecommerce_name,product_name,ingest_timestamp_utc,sale_price\ne1,12345,bad time,NaN\n",
+    }
+    os.makedirs(os.path.join(scratch, "day"))
+    for name, text in contents.items():
+        with open(os.path.join(scratch, "day", name), "w", encoding="utf-8") as f:
+            f.write(text)
+    got = files.read_csv_by_header(spark, os.path.join(scratch, "day", "*.csv"))
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema] == [
+        ("product_name", "string"), ("sale_price", "double"), ("ingest_timestamp_utc", "string"),
+        ("ecommerce_name", "string"), ("source_file", "string")]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [
+        ('Tea, "green"', 5.0, "2025-01-02 3:00:00", "e1", "day/a.csv"), (None, None, None, None, "day/a.csv"),
+        ("two\nlines", 7.25, "2025-01-02 03:00:00", "e2", "day/b.csv"), ("12345", float("nan"), "bad time", "e1", "day/c.csv")]))
+    with open(os.path.join(scratch, "day", "d.csv"), "w", encoding="utf-8") as f:
+        f.write("product_name,sale_price\nTea,1\n")
+    with pytest.raises(ValueError, match="d.csv has no column ecommerce_name, ingest_timestamp_utc"):
+        files.read_csv_by_header(spark, os.path.join(scratch, "day", "*.csv"))
+
+
+def rows_scanned(df) -> int:
+    """Rows that the scan handed on after skipping row groups and pages."""
+    df._jdf.queryExecution().toRdd().count()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_one_batch_reads_a_small_part_of_landed_rows(spark, small, scratch):
+    rows = read_table(spark, small, "price_observations")
+    for _ in range(2):  # landing the same days again replaces them
+        files.land_raw(rows, os.path.join(scratch, "landed"))
+    landed = spark.read.parquet(os.path.join(scratch, "landed"))
+    assert landed.count() == rows.count()
+    for batch in (r[0] for r in rows.groupBy("ingest_timestamp_utc").count().orderBy("count", ascending=False).limit(3).collect()):
+        picked = landed.where(landed.ingest_timestamp_utc == batch)
+        wanted = rows.where(rows.ingest_timestamp_utc == batch)
+        assert picked.count() == wanted.count()
+        assert rows_scanned(picked) < landed.count() / 10

@@ -8,9 +8,12 @@ writes a header in every file.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 from collections.abc import Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +61,53 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str],
     return df.withColumn("source_file", _relative_file(F.col("_metadata.file_path")))
 
 
+def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names on the first line of the CSV file at ``path``."""
+    fs, p = _fs(spark, path)
+    jvm, stream = spark.sparkContext._jvm, fs.open(p)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ()))
+
+
+def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = tuple(RAW_SCHEMA.names),
+                       readers: int = 16) -> DataFrame:
+    """``columns`` of many CSV files, each found by the name in its file's own
+    header, wherever it stands there, plus ``source_file`` (folder/name).
+
+    Other columns are left out; a file that lacks one of ``columns`` is an
+    error. Types come from the data: a column of numbers is read as doubles,
+    all others, dates and times included, stay the exact text. An empty field
+    is NULL.
+
+    Only first lines are read to compare the headers, by ``readers`` threads.
+    Files with equal headers are then read together, so there are as many
+    scans as orders of the columns, not as files.
+    """
+    files = [r[0] for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    with ThreadPool(readers) as pool:
+        headers = pool.map(lambda f: header_of(spark, f), files)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if missing := sorted(set(columns) - set(header)):
+            raise ValueError(f"{file} has no column {', '.join(missing)}")
+        alike.setdefault(header, []).append(file)
+    if not alike:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "source_file"]]))
+    # Dates are inferred as such only to be told apart from numbers.
+    guessed = [spark.read.options(**CSV_READ, inferSchema="true").csv(group).select(*columns).schema for group in alike.values()]
+    numbers = {c for c in columns if all(isinstance(s[c].dataType, T.NumericType) for s in guessed)}
+
+    def read(header: tuple[str, ...], group: list[str]) -> DataFrame:
+        schema = T.StructType([T.StructField(c, T.DoubleType() if c in numbers else T.StringType()) for c in header])
+        rows = spark.read.options(**CSV_READ, enforceSchema="false").schema(schema).csv(group)
+        return rows.select(*columns, _relative_file(F.col("_metadata.file_path")).alias("source_file"))
+
+    return reduce(DataFrame.unionByName, [read(*item) for item in alike.items()])
+
+
 def with_line_numbers(df: DataFrame) -> DataFrame:
     """Add ``line_no`` (the header is line 1) to rows read by ``read_csv``.
 
@@ -202,10 +252,29 @@ def dedup_batches(df: DataFrame) -> DataFrame:
             .select("product_name", "sale_price", "ingest_timestamp_utc", "ecommerce_name"))
 
 
-def land_raw(df: DataFrame, path: str) -> None:
+def hash_and_split(spark: SparkSession, paths: str | Sequence[str], targets: DataFrame, out: str) -> DataFrame:
+    """Add the raw-title hash to all rows of the CSV files at ``paths`` and
+    write each target's batch to its own file, as :func:`split_batches` does."""
+    return split_batches(spark, hash_batches(read_csv(spark, paths)), targets, out)
+
+
+def dedup_and_split(spark: SparkSession, paths: str | Sequence[str], targets: DataFrame, out: str) -> DataFrame:
+    """Remove repeated rows across the CSV files at ``paths`` and write each
+    target's batch to its own file, as :func:`split_batches` does."""
+    return split_batches(spark, dedup_batches(read_csv(spark, paths)), targets, out)
+
+
+def land_raw(df: DataFrame, path: str, ts: str = "ingest_timestamp_utc") -> None:
     """Write raw rows as Parquet partitioned by ``ingest_date``; a rerun
-    replaces only the dates it holds, so reruns never duplicate rows."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replaces only the dates it holds, so reruns never duplicate rows.
+
+    Rows lie in the order of their batch text, and the files carry Bloom
+    filters of it. A filter on one batch then skips almost all row groups and
+    pages, also those that late rows widen.
+    """
+    (df.repartitionByRange("ingest_date", ts).sortWithinPartitions("ingest_date", ts).write.mode("overwrite")
+     .option(f"parquet.bloom.filter.enabled#{ts}", "true").option(f"parquet.bloom.filter.expected.ndv#{ts}", "1000")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").parquet(path))
 
 

@@ -12,7 +12,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,10 @@ class BatchLog:
         if self._done is not None:
             self._done.add(batch_id)
 
+    def paths(self, name: str, parts: set[str]) -> list[str]:
+        """Where committed batches wrote the ``parts`` of output ``name``."""
+        return [os.path.join(e["outputs"][name], f"part={p}") for e in self.entries() for p in e["parts"][name] if p in parts]
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Output ``name`` of every committed batch, with its ``batch_id``."""
         paths = [e["outputs"][name] for e in self.entries() if e["outputs"].get(name)]
@@ -64,3 +68,11 @@ class BatchLog:
 def write_output(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_parts(df: DataFrame, path: str, part: Column) -> list[str]:
+    """Write ``df`` with one folder per value of ``part`` and return the
+    values, so that later batches can open only the folders they need."""
+    df.withColumn("part", F.coalesce(part.cast("string"), F.lit("none"))).write.mode("errorifexists").partitionBy("part").parquet(path)
+    schema = T.StructType([T.StructField("part", T.StringType())])
+    return sorted(r[0] for r in df.sparkSession.read.schema(schema).parquet(path).distinct().collect())

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.names import clean_name, product_key
 from tidemark.functions.times import parse_ingest_ts
@@ -25,7 +26,7 @@ from tidemark.plans import loads
 from tidemark.plans.analytics import price_changes_of
 from tidemark.plans.observations import ACCEPTED_PLATFORMS, KEY, PAIR, PLATFORM, TS, price_ok
 from tidemark.sources.landing import landing_records
-from tidemark.streaming.batches import BatchLog, write_output
+from tidemark.streaming.batches import BatchLog, write_output, write_parts
 
 DEDUP_KEY = ["product_name", TS, PLATFORM]
 
@@ -41,7 +42,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def run_available(stream: DataFrame, checkpoint: str,
                   each: Callable[[DataFrame, int], None] | None = None,
-                  output_mode: str = "append", sink_path: str | None = None) -> None:
+                  output_mode: str = "append", sink_path: str | None = None) -> StreamingQuery:
     """Process every file that has arrived, then stop (``availableNow``)."""
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .outputMode(output_mode).trigger(availableNow=True))
@@ -53,6 +54,7 @@ def run_available(stream: DataFrame, checkpoint: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -113,14 +115,22 @@ def landed_records(spark: SparkSession, out: str) -> DataFrame:
 # Deduplication -----------------------------------------------------------------
 
 
-def dedup_stream(obs: DataFrame, out: str, checkpoint: str) -> None:
+def dedup_stream(obs: DataFrame, out: str, checkpoint: str, keep_days: int | None = None) -> StreamingQuery:
     """Emit each (title, batch text, platform) the first time it is seen.
 
     The seen keys live in Spark's checkpointed state store (use the RocksDB
-    provider for large state); the Parquet sink commits each batch once.
+    provider for large state); the Parquet sink commits each batch once. By
+    default they stay there for good. With ``keep_days`` a key is forgotten
+    once folders so many days younger have arrived: the state then holds a few
+    days' keys however long the stream runs, a repeat that comes later counts
+    as new, and rows of a folder that is itself that late are dropped.
     """
-    first = obs.dropDuplicates(DEDUP_KEY).select(*DEDUP_KEY, "sale_price")
-    run_available(first, checkpoint, sink_path=out)
+    if keep_days is None:
+        first = obs.dropDuplicates(DEDUP_KEY)
+    else:
+        dated = obs.withColumn("_day", F.col("ingest_date").cast("timestamp")).withWatermark("_day", f"{keep_days} days")
+        first = dated.dropDuplicatesWithinWatermark(DEDUP_KEY)
+    return run_available(first.select(*DEDUP_KEY, "sale_price"), checkpoint, sink_path=out)
 
 
 # Delivery volume ------------------------------------------------------------
@@ -142,10 +152,10 @@ def volume_stream(spark: SparkSession, obs: DataFrame, out: str, checkpoint: str
     """Per (ingest folder, platform): rows, files, titles and NULL prices,
     re-emitted for every folder a batch touches.
 
-    The state is three committed tables of per-batch partials: row counts,
-    distinct files and distinct titles. A batch adds its partials, then
-    recomputes the totals of the folders it touched from the partials of
-    those dates only.
+    The state is three committed tables of per-batch partials, stored by date:
+    row counts, distinct files and distinct titles. A batch adds its partials,
+    then recomputes the totals of the folders it touched from the partials of
+    those dates, and opens no others.
     """
     log = BatchLog(spark, out)
 
@@ -153,24 +163,20 @@ def volume_stream(spark: SparkSession, obs: DataFrame, out: str, checkpoint: str
         if log.committed(batch_id):
             return
         batch = batch.persist()
-        outputs = {
-            "counts": write_output(batch.groupBy(*FOLDER).agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col("sale_price").isNull()).alias("n_null_price")),
-                log.new_folder("counts", batch_id)),
-            "files": write_output(batch.select(*FOLDER, F.col("source_file").alias("item")).distinct(),
-                                  log.new_folder("files", batch_id)),
-            "titles": write_output(batch.where(F.col("product_name").isNotNull())
-                                   .select(*FOLDER, F.col("product_name").alias("item")).distinct(),
-                                   log.new_folder("titles", batch_id)),
+        partials = {
+            "counts": batch.groupBy(*FOLDER).agg(
+                F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("sale_price").isNull()).alias("n_null_price")),
+            "files": batch.select(*FOLDER, F.col("source_file").alias("item")).distinct(),
+            "titles": batch.where(F.col("product_name").isNotNull()).select(
+                *FOLDER, F.col("product_name").alias("item")).distinct(),
         }
-        dates = [r[0] for r in batch.select("ingest_date").distinct().collect()]
+        outputs = {name: log.new_folder(name, batch_id) for name in partials}
+        parts = {name: write_parts(df, outputs[name], F.col("ingest_date")) for name, df in partials.items()}
         batch.unpersist()
-        spark_paths = {k: [e["outputs"][k] for e in log.entries()] + [v] for k, v in outputs.items()}
 
         def part(name, schema):
-            return spark.read.schema(schema).parquet(*spark_paths[name]).where(
-                F.col("ingest_date").isin(dates))
+            paths = log.paths(name, set(parts["counts"])) + [os.path.join(outputs[name], f"part={p}") for p in parts[name]]
+            return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
         counts = part("counts", COUNT_SCHEMA).groupBy(*FOLDER).agg(
             F.sum("n_rows").alias("n_rows"), F.sum("n_null_price").alias("n_null_price"))
@@ -186,7 +192,7 @@ def volume_stream(spark: SparkSession, obs: DataFrame, out: str, checkpoint: str
                           F.coalesce(titles["n_titles"], F.lit(0)).alias("n_titles"),
                           counts["n_null_price"]))
         outputs["updates"] = write_output(totals, log.new_folder("updates", batch_id))
-        log.commit(batch_id, outputs)
+        log.commit(batch_id, outputs, parts=parts)
 
     run_available(obs, checkpoint, each)
 
@@ -245,13 +251,16 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("change_pct", T.DoubleType())])
 
 
-def price_change_stream(spark: SparkSession, obs: DataFrame, out: str, checkpoint: str) -> None:
+def price_change_stream(spark: SparkSession, obs: DataFrame, out: str, checkpoint: str, buckets: int = 64) -> None:
     """Batch prices and price-change events per listing, kept up to date.
 
     Each micro-batch adds its lowest valid price per (listing, batch time) to
     the committed batch-price partials, then recomputes the events of the
     listings it touched from their partials, replacing their earlier events:
-    a late row may add a batch between two known ones or lower a price.
+    a late row may add a batch between two known ones or lower a price. The
+    partials are stored in ``buckets`` of product keys, and a batch opens only
+    those that hold a key of its own; the number may change between runs only
+    with a new ``out``.
     """
     log = BatchLog(spark, out)
 
@@ -263,15 +272,17 @@ def price_change_stream(spark: SparkSession, obs: DataFrame, out: str, checkpoin
                                 & price_ok() & F.col("_time").isNotNull())
         part = k.groupBy(F.col("_key").alias(KEY), PLATFORM, F.col("_time").alias(TS)).agg(
             F.min("sale_price").alias("price"))
-        bp_path = write_output(part, log.new_folder("batch_prices", batch_id))
-        touched = spark.read.parquet(bp_path).select(*PAIR).distinct()
+        bp_path = log.new_folder("batch_prices", batch_id)
+        parts = write_parts(part, bp_path, F.pmod(F.hash(KEY), F.lit(buckets)))
+        touched = spark.read.schema(BP_SCHEMA).parquet(bp_path).select(*PAIR).distinct()
         touched_path = write_output(touched, log.new_folder("touched", batch_id))
-        paths = [e["outputs"]["batch_prices"] for e in log.entries()] + [bp_path]
-        history = (spark.read.schema(BP_SCHEMA).parquet(*paths)
+        paths = log.paths("batch_prices", set(parts)) + [bp_path]
+        history = (spark.read.schema(BP_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
                    .join(spark.read.parquet(touched_path), PAIR, "left_semi")
                    .groupBy(*PAIR, TS).agg(F.min("price").alias("price")))
         events = write_output(price_changes_of(history), log.new_folder("events", batch_id))
-        log.commit(batch_id, {"batch_prices": bp_path, "touched": touched_path, "events": events})
+        log.commit(batch_id, {"batch_prices": bp_path, "touched": touched_path, "events": events},
+                   parts={"batch_prices": parts})
 
     run_available(obs, checkpoint, each)
 
