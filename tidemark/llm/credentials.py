@@ -4,7 +4,8 @@ Three kinds of secrets are certain by their form: values assigned to a secret
 name, access key ids and long hex runs. Other parts say little alone: an
 account name, an endpoint, a random-looking string. They are reported only as
 parts of one credential: the starts of all parts are joined within a scope of
-``SCOPE`` characters, and a weak part counts when its complement lies in reach.
+``SCOPE`` characters, and a weak part counts when its complement lies in reach
+beside it.
 
 =============  =======================================================
 weak part      reported when in its scope there is
@@ -32,7 +33,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 CLIENT = r"""\b(?i:client_?id|account_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}+"""
-KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,63}[0-9])(?=[0-9a-z+/_-]{0,63}[A-Z])(?=[0-9A-Z+/_-]{0,63}[a-z])[A-Za-z0-9+/_-]{32,}+"
+KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])(?=[0-9A-Z+/_-]*+[a-z])[A-Za-z0-9+/_-]{32,}+"
 ENDPOINT = r"\b(?:https?|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.:@_-]++"
 
 PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "client": CLIENT, "key": KEY, "endpoint": ENDPOINT}
@@ -74,25 +75,25 @@ def _is(kinds: list[str]) -> Column:
 
 def linked(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak parts of ``found(key, kind, start, stop)`` that have their
-    complement in scope.
+    complement in scope: a part that starts within ``scope`` characters of them
+    and does not overlap them, so none confirms itself.
 
-    The text is cut into cells of ``scope`` characters. A part reaches into
-    its own cell and the two beside it; of each cell only the first and last
-    identifier and secret matter, so no pairs are made within a cell.
+    The text is cut into cells of ``scope`` characters, and a part is held
+    against its own cell and the two beside it. A cell's lists are short, since
+    only so many parts fit into its characters.
     """
     cell = F.floor(F.col("start") / scope)
-    ends = [f(F.when(_is(kinds), F.col("start"))).alias(name) for kinds, name, f in (
-        (IDENTIFIERS, "id_first", F.min), (IDENTIFIERS, "id_last", F.max),
-        (SECRETS, "secret_first", F.min), (SECRETS, "secret_last", F.max))]
-    cells = found.groupBy("key", cell.alias("cell")).agg(*ends)
+    span = F.struct("start", "stop")
+    cells = found.groupBy("key", cell.alias("cell")).agg(
+        F.collect_list(F.when(_is(IDENTIFIERS), span)).alias("ids"), F.collect_list(F.when(_is(SECRETS), span)).alias("secrets"))
     weak = found.where(~_is(CERTAIN)).select("*", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
 
-    def near(role: str) -> Column:
-        first, last, start = F.col(f"{role}_first"), F.col(f"{role}_last"), F.col("start")
-        return F.coalesce(F.bool_or(F.when(first > start, first <= start + scope).otherwise(last >= start - scope)), F.lit(False))
+    def near(others: str) -> Column:
+        return F.bool_or(F.exists(others, lambda o: (F.abs(o.start - F.col("start")) <= scope) & (
+            (o.stop <= F.col("start")) | (o.start >= F.col("stop")))))
 
     judged = weak.join(cells, ["key", "cell"]).groupBy("key", "kind", "start", "stop").agg(
-        near("id").alias("id"), near("secret").alias("secret"))
+        near("ids").alias("id"), near("secrets").alias("secret"))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     return judged.where(F.when(kind == "client", F.col("secret")).when(kind == "key", F.col("id")).otherwise(
         F.col("id") & F.col("secret"))).select("key", "kind", "start", "stop")

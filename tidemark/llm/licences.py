@@ -3,9 +3,10 @@
 A licence text is recognised whatever its letter case, line breaks,
 punctuation, comment marks, copyright lines or spelling variants: all of these
 are normalised before a text is hashed. A known text is given by its first
-words, its length and a digest. Wherever a document has these first words, as
-much text as the licence has is hashed and compared, so a licence is also found
-where it is one part of a longer text, over however many lines and paragraphs.
+words, its length and a digest. Entire documents are joined to the known texts
+on these three. For licences within longer texts, the known first words are
+looked for: wherever a document has them, as much text as the licence has is
+hashed and compared, over however many lines and paragraphs.
 """
 
 from __future__ import annotations
@@ -50,14 +51,18 @@ def canonical(text: Column) -> Column:
     return F.concat(F.lit("\n"), plain, F.lit("\n"))
 
 
+def _digested(lines: Column) -> list[Column]:
+    """Opening, length and digest of a text given in its canonical form: its
+    first words below the title, and the length and digest of what follows."""
+    body = F.translate(F.regexp_replace(lines, _TITLES + r"(?=[^\n])", "\n"), "\n", " ")
+    opening = F.regexp_extract(body, rf"^(?: [^ ]+){{1,{OPENING}}}", 0)
+    rest = F.substring(body, F.length(opening) + 1, F.length(body))
+    return [opening.alias("opening"), F.length(rest).alias("length"), F.sha2(rest.cast("binary"), 256).alias("digest")]
+
+
 def digests(texts: DataFrame) -> DataFrame:
-    """``(licence, opening, length, digest)`` of ``texts(licence, text)``: the first
-    words below the title, and the length and digest of what follows them."""
-    body = F.translate(F.regexp_replace(canonical(F.col("text")), _TITLES + r"(?=[^\n])", "\n"), "\n", " ")
-    opening = F.regexp_extract("body", rf"^(?: [^ ]+){{1,{OPENING}}}", 0)
-    rest = F.expr("substring(body, length(opening) + 1)")
-    return texts.select("licence", body.alias("body")).withColumn("opening", opening).select(
-        "licence", "opening", F.length(rest).alias("length"), F.sha2(rest.cast("binary"), 256).alias("digest"))
+    """``(licence, opening, length, digest)`` of ``texts(licence, text)``."""
+    return texts.select("licence", canonical(F.col("text")).alias("lines")).select("licence", *_digested(F.col("lines")))
 
 
 def known_licences(spark: SparkSession, licences: list[tuple[str, str]] = LICENCES,
@@ -105,14 +110,10 @@ def _outermost(places: Column) -> Column:
         long, lambda o: (o["start"] <= at["start"]) & (o["end"] >= at["end"]) & (size(o) > size(at)))))
 
 
-def _summary(text: Column, places: Column) -> Column:
-    n_found = F.size(F.array_distinct(F.transform(places, lambda at: F.struct(at["start"], at["end"]))))
-    whole = F.filter(places, lambda at: (n_found == 1) & (at["end"] == F.length(text["lines"])) & F.left(
-        text["lines"], at["start"] + 1).rlike(_TITLES + r"\z"))
+def _summary(places: Column) -> Column:
     return F.struct(
-        F.array_max(F.transform(whole, lambda at: at["licence"])).alias("whole_licence"),
         F.array_sort(F.array_distinct(F.transform(places, lambda at: at["licence"]))).alias("licences"),
-        n_found.alias("n_found"))
+        F.size(F.array_distinct(F.transform(places, lambda at: F.struct(at["start"], at["end"])))).alias("n_found"))
 
 
 def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -120,13 +121,17 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``docs(doc_id, text)``.
 
     ``whole_licence`` names the licence if the entire text is one, but for its
-    title, else null; ``licences`` lists those found anywhere in the text, and
+    title, else null (of equal texts the last name); ``licences`` lists those found anywhere in the text, and
     ``n_found`` counts their places. What lies within a longer known text, such
     as the sample notice at the end of a licence, does not count. A null or
     empty text has none. The known licences are a given list, so they are sent
     to every task.
     """
     known = known_licences(docs.sparkSession) if known is None else known
+    texts = docs.select("doc_id", canonical(F.coalesce("text", F.lit(""))).alias("lines")).select(
+        "doc_id", "lines", *_digested(F.col("lines")))
+    names = known.groupBy("opening", "length", "digest").agg(F.max("licence").alias("whole_licence"))
+    judged = texts.join(F.broadcast(names), ["opening", "length", "digest"], "left")
     # Many texts share their first words, which are looked for once.
     listed = known.agg(F.collect_list(F.struct(*known.columns)).alias("known"), F.collect_set("opening").alias("openings"))
 
@@ -134,11 +139,11 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         openings = F.filter("openings", lambda o: F.contains(text["flat"], F.ltrim(o)))
         near = _with(openings, lambda some: F.filter("known", lambda k: F.array_contains(some, k["opening"])))
         places = F.flatten(F.transform(near, lambda k: _places(text, k)))
-        return _with(_with(places, _outermost), lambda p: _summary(text, p))
-    lines = canonical(F.coalesce("text", F.lit("")))
-    summary = _with(_with(lines, lambda t: F.struct(t.alias("lines"), F.translate(t, "\n", " ").alias("flat"))), found)
-    return docs.select("doc_id", "text").crossJoin(F.broadcast(listed)).select("doc_id", summary.alias("s")).select(
-        "doc_id", "s.*")
+        return _with(_with(places, _outermost), _summary)
+    summary = _with(F.struct("lines", F.translate("lines", "\n", " ").alias("flat")), found)
+    return judged.crossJoin(F.broadcast(listed)).select("doc_id", "whole_licence", summary.alias("s")).select(
+        # Two notices in a row are not one licence with a title.
+        "doc_id", F.when(F.col("s.n_found") == 1, F.col("whole_licence")).alias("whole_licence"), "s.*")
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,8 @@ from tidemark.llm.work import documents, packed, settle, unpack_text
 # Shorter lines are too alike to be matched by one edit; only their exact repeats go.
 MIN_CHARS = 12
 EDITS = 1
+# Stands for a missing id, after all others.
+NO_ID = (1 << 63) - 1
 
 
 def _digest(line: str) -> bytes:
@@ -62,11 +64,20 @@ def _compared_lines(text: str | None, least: int) -> dict[str, int]:
 
 
 def _occurrences(least: int):
+    """Lines by document. Those that an earlier document in the same batch has
+    are marked as lost at once, so a line that very many documents share leaves
+    few rows to compare."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(doc, _digest(line), _halves(line) if len(line) >= least else [])
-                                for doc, text in zip(batch["doc"], batch["text"])
-                                for line in _compared_lines(text, least)], columns=["doc", "line", "halves"])
+            found = [(doc, _digest(line), line) for doc, text in zip(batch["doc"], batch["text"])
+                     for line in _compared_lines(text, least)]
+            first: dict[bytes, int] = {}
+            for doc, digest, _ in found:
+                if doc < first.get(digest, NO_ID + 1):
+                    first[digest] = doc
+            yield pd.DataFrame([(doc, digest, lost, _halves(line) if len(line) >= least and not lost else [])
+                                for doc, digest, line in found for lost in (doc > first[digest],)],
+                               columns=["doc", "line", "lost", "halves"])
     return rows
 
 
@@ -138,7 +149,8 @@ def near_lines(docs: DataFrame, seen: DataFrame) -> DataFrame:
     itself = F.min(F.when(F.col("deleted") < 0, place)).over(together)
     earliest = F.when(F.col("deleted") < 0, F.min(place).over(together)).otherwise(
         F.least(itself, F.min(place).over(Window.partitionBy("variant", "deleted"))))
-    pairs = spread.select("line", place.alias("place"), earliest.alias("earlier")).where("earlier < place").select(
+    pairs = spread.select("line", place.alias("place"), earliest.alias("earlier")).where(
+        (F.col("earlier") < F.col("place")) & (F.col("earlier.doc") < NO_ID)).select(
         "line", F.col("earlier.line").alias("other")).distinct()
     text, other = texts.select("line", "text"), texts.select(F.col("line").alias("other"), F.col("text").alias("before"))
     return pairs.join(text, "line").join(other, "other").where(
@@ -173,17 +185,19 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     same one. What counts is the input: a line also goes if the earlier one
     goes itself. Of lines under ``min_chars`` characters only exact repeats go,
     and those without letters or of a single word stay. Documents without
-    an id come last and leave each other's lines alone, as do rows that repeat
-    an id. A null text stays null and has no lines.
+    an id come last and leave each other's lines alone. Rows that repeat an id
+    keep what they have in common, but of nearly equal lines the lower goes.
+    A null text stays null and has no lines.
     """
-    doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
-    seen = settle(docs.select(doc, "text").where("text is not null").mapInPandas(
-        _occurrences(min_chars), "doc long, line binary, halves array<long>"), "lines")
+    doc = F.coalesce("doc_id", F.lit(NO_ID)).alias("doc")
+    found = settle(docs.select(doc, "text").where("text is not null").mapInPandas(
+        _occurrences(min_chars), "doc long, line binary, lost boolean, halves array<long>"), "lines")
+    seen = found.where("not lost")
     near = near_lines(docs.where("text is not null").select(doc, packed("text").alias("packed")), seen)
     firsts = seen.groupBy("line").agg(F.min("doc").alias("first")).join(
         near.withColumn("near", F.lit(True)), "line", "left")
-    lost = seen.select("doc", "line").join(firsts, "line").where("near or doc > first").groupBy("doc").agg(
-        F.collect_set("line").alias("lost"))
+    later = seen.select("doc", "line").join(firsts, "line").where("near or doc > first").select("doc", "line")
+    lost = later.union(found.where("lost").select("doc", "line")).groupBy("doc").agg(F.collect_set("line").alias("lost"))
     rows = docs.select(doc, F.struct(*(c for c in docs.columns if c != "text")).alias("row"), packed("text").alias("packed"))
     return rows.join(lost, "doc", "left").select("row", _cleaner(min_chars)("packed", "lost").alias("c")).select("row", "c.*")
 

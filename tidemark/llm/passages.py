@@ -51,6 +51,19 @@ def anchors(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> tuple[np.nd
     return starts, (run_hashes(hashes, ANCHOR, starts) >> np.uint64(16)).view(np.int64)
 
 
+def first_and_last(values: tuple[np.ndarray, ...], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the smallest and the largest of ``docs`` among the rows
+    with equal ``values``."""
+    order = np.lexsort((docs, *values))
+    new = np.logical_or.reduce([np.diff(v[order], prepend=v[order[:1]] - 1) != 0 for v in values]) if len(docs) else np.zeros(0, bool)
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.r_[starts, len(docs)])
+    first, last = np.zeros_like(docs), np.zeros_like(docs)
+    first[order] = np.repeat(docs[order][starts], sizes)
+    last[order] = np.repeat(docs[order][starts + sizes - 1], sizes)
+    return first, last
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch.column("doc").to_numpy(), batch.column("text").cast(pa.binary())
@@ -59,8 +72,22 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.array([len(w) for w in words])
             left = np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())
             starts, found = anchors(word_hashes(list(chain.from_iterable(words))), np.repeat(sizes, sizes) - left, left)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(found), pa.array(np.repeat(ids[some:some + 256], sizes)[starts])], names=["anchor", "doc"])
+            docs = np.repeat(ids[some:some + 256], sizes)[starts]
+            # An anchor that several documents here have is known to be shared.
+            # The first and last of them tell the other tasks; the rest are
+            # listed by document, so that they do not all meet in one task.
+            first, last = first_and_last((found,), docs)
+            inner = (first < docs) & (docs < last)
+            told = ~inner
+            yield pa.RecordBatch.from_arrays([pa.array(found[told]), pa.array(docs[told]), pa.nulls(int(told.sum()), pa.list_(pa.int64()))],
+                                             names=["anchor", "doc", "shared"])
+            own, place = np.unique(docs[inner], return_inverse=True)
+            sort = np.argsort(place, kind="stable")
+            ends = np.cumsum(np.bincount(place, minlength=len(own)))
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(found[inner][sort]))
+            # Anchors are not negative, so these meet none of them.
+            yield pa.RecordBatch.from_arrays([pa.array(-1 - (own & ((1 << 40) - 1))), pa.array(own), lists],
+                                             names=["anchor", "doc", "shared"])
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +111,12 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                           (run_hashes(hashes, WINDOW, starts, 0xD6E8FEB86659FD93) >> np.uint64(33)).view(np.int64),
                           np.full(len(starts), doc), starts + (int(number[0]) << 32)))
         a, b, docs, places = map(np.concatenate, zip(*parts))
-        yield pd.DataFrame({"a": a, "b": b.astype(np.int32), "doc": docs, "place": places})
+        # Windows that an earlier document here has are known to be repeated.
+        # They get hashes of their own, which no other window has, so that a
+        # passage of very many documents does not meet in one task.
+        repeated = first_and_last((a, b), docs)[0] < docs
+        yield pd.DataFrame({"a": np.where(repeated, docs, a), "b": np.where(repeated, -1, b).astype(np.int32),
+                            "doc": docs, "place": places})
 
 
 def kept_words(words: list[bytes], starts: np.ndarray) -> list[bytes]:
@@ -133,15 +165,16 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
     texts = settle(known.groupBy(text_key().alias("text_key"), F.length("text").alias("n")).agg(
         F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list("text_key").alias("texts")), "first-texts")
 
-    found = known.mapInArrow(_anchors, "anchor long, doc long")
+    found = known.mapInArrow(_anchors, "anchor long, doc long, shared array<long>")
     first, last = (f("doc").over(Window.partitionBy("anchor")) for f in (F.min, F.max))
-    shared = found.select("anchor", "doc", first.alias("first"), last.alias("last")).where("first < last").groupBy(
-        "doc").agg(F.collect_list("anchor").alias("shared"))
+    shared = found.select("anchor", "doc", "shared", first.alias("first"), last.alias("last")).where(
+        "shared is not null or first < last").groupBy("doc").agg(F.concat(
+            F.collect_list(F.when(F.isnull("shared"), F.col("anchor"))), F.flatten(F.collect_list("shared"))).alias("shared"))
     # Both joins below deal the texts out by id, so Spark does that once.
     full = rows.select("doc", text_key().alias("text_key"), packed("text").alias("packed"))
     windows = full.join(shared.join(texts, "doc"), "doc").mapInPandas(_windows, "a long, b int, doc long, place long")
     earliest = F.min("doc").over(Window.partitionBy("a", "b"))
-    places = windows.select("doc", "place", earliest.alias("earliest")).where("earliest < doc").groupBy("doc").agg(
+    places = windows.select("doc", "place", "b", earliest.alias("earliest")).where("b < 0 or earliest < doc").groupBy("doc").agg(
         F.collect_list("place").alias("places"))
     return full.join(texts.join(places, "doc", "left"), "doc", "left").select(
         F.when(F.col("doc") < _NO_ID, F.col("doc")).alias("doc_id"),

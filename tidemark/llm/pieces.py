@@ -26,6 +26,8 @@ MODEL = "piece_bpe_32k.model"
 REMEMBERED = 300_000
 CHUNK = 1 << 20
 TOGETHER = 1 << 17
+# Longer words are searched one by one, so many bytes at a time.
+LONG, SPAN = 64, 1 << 16
 # Below the worst piece by this much: the score of an uncovered character.
 UNCOVERED = 10.0
 
@@ -107,6 +109,7 @@ class Encoder:
         spelled = [p.replace(MARKER, " ").encode() for p in pieces]
         entries = {spelled[i]: i for i in np.flatnonzero(kinds == normal)[::-1]}
         self.trie = DoubleArray(entries)
+        self.longest = max(4, *map(len, entries))
         self.scores = np.asarray(scores, np.float64)
         self.uncovered = self.scores[kinds == normal].min() - UNCOVERED
         self.bytes = np.full(256, int(np.flatnonzero(kinds == 2)[0]) if (kinds == 2).any() else 0, np.int32)
@@ -118,14 +121,10 @@ class Encoder:
         self.by_word = not any(b" " in s.lstrip(b" ") for s in entries)
         self.known: dict[bytes, bytes] = {}
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
-        """Best piece ids of each word (not empty)."""
-        lengths = np.array([len(w) for w in words])
-        order = np.argsort(-lengths, kind="stable")  # so those still open come first
-        lengths = lengths[order]
-        flat = np.frombuffer(b"".join(words[i] for i in order), np.uint8)
-        start = np.r_[0, np.cumsum(lengths)[:-1]]
-        left = np.repeat(start + lengths, lengths) - np.arange(len(flat))  # bytes to the word's end
+    def pieces_at(self, flat: np.ndarray, left: np.ndarray) -> list[np.ndarray]:
+        """For piece lengths 1, 2, ...: the id of the piece of that length at
+        each byte, -1 for none and -2 for a character that no piece covers.
+        ``left`` counts the bytes from there to the word's end."""
         wide = 1 + (flat >= 0xC0) + (flat >= 0xE0) + (flat >= 0xF0)
         # Pieces by length and start, from all starts at once.
         found: list[np.ndarray] = []
@@ -150,6 +149,16 @@ class Encoder:
                 while len(found) < n:
                     found.append(np.full(len(flat), -1, np.int32))
                 found[n - 1][bare] = -2
+        return found
+
+    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+        """Best piece ids of each word (not empty)."""
+        lengths = np.array([len(w) for w in words])
+        order = np.argsort(-lengths, kind="stable")  # so those still open come first
+        lengths = lengths[order]
+        flat = np.frombuffer(b"".join(words[i] for i in order), np.uint8)
+        start = np.r_[0, np.cumsum(lengths)[:-1]]
+        found = self.pieces_at(flat, np.repeat(start + lengths, lengths) - np.arange(len(flat)))
         # best[i] is the best score of a path that ends before byte i of a word.
         width = int(lengths[0]) + 1
         slot = start + np.arange(len(words))  # each word has one more end than bytes
@@ -194,6 +203,38 @@ class Encoder:
             result[order[w]] = own.astype(np.int32)
         return result
 
+    def encode_long(self, word: bytes) -> np.ndarray:
+        """:meth:`encode_words` for one long word, such as a text without
+        spaces. It is searched ``SPAN`` bytes at a time, so memory grows by a
+        few bytes for each of its own."""
+        step, piece, best = np.zeros(len(word) + 1, np.uint8), np.zeros(len(word) + 1, np.int32), [0.0]
+        cost = np.r_[self.scores, self.uncovered, -np.inf]  # -2: uncovered, -1: none
+        for low in range(0, len(word), SPAN):
+            flat = np.frombuffer(word[low:low + SPAN + self.longest], np.uint8)
+            found = [ids[:SPAN] for ids in self.pieces_at(flat, len(flat) - np.arange(len(flat)))]
+            if not found:  # the rest of a character
+                break
+            at = [np.flatnonzero(ids != -1) for ids in found]
+            ids, sizes = np.concatenate([f[a] for f, a in zip(found, at)]), np.repeat(np.arange(1, len(at) + 1), [len(a) for a in at])
+            at = np.concatenate(at)
+            order = np.argsort(at, kind="stable")
+            at, sizes, ids = at[order], sizes[order], ids[order]
+            # Score, last size and last id of the best path that ends before each byte.
+            best += [-np.inf] * (len(flat) + 1 - len(best))
+            sizes_, ids_ = [0] * len(best), [0] * len(best)
+            for start, size, i, worth in zip(at.tolist(), sizes.tolist(), ids.tolist(), cost[ids].tolist()):
+                if (new := best[start] + worth) > best[start + size]:
+                    best[start + size], sizes_[start + size], ids_[start + size] = new, size, i
+            reached = np.flatnonzero(sizes_)
+            step[low + reached], piece[low + reached] = np.array(sizes_)[reached], np.array(ids_)[reached]
+            best = best[SPAN:]
+        out, end, step, piece = [], len(word), step.tobytes(), piece.tolist()
+        while end:
+            i, size = piece[end], step[end]
+            out += [i] if i != -2 else self.bytes[list(word[end - size:end])][::-1].tolist()
+            end -= size
+        return np.array(out[::-1], np.int32)
+
     def _words(self, text: str) -> list[bytes]:
         raw = text.encode()
         if not self.by_word:
@@ -209,18 +250,21 @@ class Encoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = list(set().union(*split))
-        short = [w for w in new if len(w) <= 64]
-        for group in (short, [w for w in new if len(w) > 64]):
-            size = 0
-            part: list[bytes] = []
-            for w in [*group, None]:
-                if part and (w is None or size > TOGETHER):
-                    self.known.update(zip(part, (x.tobytes() for x in self.encode_words(part))))
-                    part, size = [], 0
-                if w is not None:
-                    part.append(w)
-                    size += len(w)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        long = [w for w in new if len(w) > LONG]
+        self.known.update((w, self.encode_long(w).tobytes()) for w in long)
+        size = 0
+        part: list[bytes] = []
+        for w in [*(w for w in new if len(w) <= LONG), None]:
+            if part and (w is None or size > TOGETHER):
+                self.known.update(zip(part, (x.tobytes() for x in self.encode_words(part))))
+                part, size = [], 0
+            if w is not None:
+                part.append(w)
+                size += len(w)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        for w in long:  # they hardly come again, and would fill the memory
+            del self.known[w]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell, without the space put before it."""
