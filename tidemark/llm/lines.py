@@ -29,6 +29,8 @@ from tidemark.llm.work import documents, packed, settle, unpack_text
 # Shorter lines are too alike to be matched by one edit; only their exact repeats go.
 MIN_CHARS = 12
 EDITS = 1
+# Share of a document's text that has to be its own for it to stay.
+LEAST_LEFT = 0.2
 # Stands for a missing id, after all others.
 NO_ID = (1 << 63) - 1
 
@@ -158,7 +160,7 @@ def near_lines(docs: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _cleaner(least: int):
-    @F.pandas_udf("text string, n_lines int, n_removed int")
+    @F.pandas_udf("text string, n_lines int, n_removed int, left double")
     def clean(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
         rows = []
         for text, gone in zip(map(unpack_text, texts), lost):
@@ -170,15 +172,17 @@ def _cleaner(least: int):
                         continue
                     seen.add(line)
                 kept.append(line)
-            rows.append((None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)))
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
+            sizes = [sum(map(len, "".join(some).split())) for some in (kept, lines)]
+            rows.append((None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept), sizes[0] / max(sizes[1], 1)))
+        return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed", "left"])
     # Or Spark would run it a second time for a filter on its result.
     return clean.asNondeterministic()
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(row, text, n_lines, n_removed)``: each row of ``docs`` as a struct, with
-    its text without the lines that an earlier line makes superfluous.
+    """``(row, text, n_lines, n_removed, left)``: each row of ``docs`` as a struct,
+    with its text without the lines that an earlier line makes superfluous, and
+    the share of its characters, white space aside, that is left.
 
     A line goes if it equals an earlier line or is one edit away from one;
     earlier means in a document with a smaller ``doc_id``, or higher up in the
@@ -202,10 +206,15 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return rows.join(lost, "doc", "left").select("row", _cleaner(min_chars)("packed", "lost").alias("c")).select("row", "c.*")
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, least_left: float = LEAST_LEFT) -> DataFrame:
     """``docs`` with cleaned texts, all columns kept and ``n_chars``, if there,
-    brought up to date. Documents of which no text is left go."""
-    cleaned = dedup_lines(docs, min_chars).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    brought up to date.
+
+    A document that loses more than all but ``least_left`` of its text is a near
+    copy of what came before. It goes as a whole, since the few lines that set
+    it apart make no text of their own.
+    """
+    cleaned = dedup_lines(docs, min_chars).where((F.col("n_removed") == 0) | (F.col("left") >= least_left))
     new = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(
         F.col("row.n_chars")) if "n_chars" in docs.columns else None}
     return cleaned.select(*(new[c].cast(kind).alias(c) if c in new else F.col(f"row.`{c}`") for c, kind in docs.dtypes))
