@@ -22,7 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that repeat an earlier one, exactly or but for one character, go."""
+    """Lines that repeat an earlier one, exactly or but for one character, go,
+    and so do near copies, which have few other lines."""
     return lines.without_repeated_lines(docs)
 
 
