@@ -4,12 +4,14 @@ n-grams.
 Training counts the n-grams of every labelled text inside the tasks and sums
 the counts by language and hash bucket. The matrix of log-probabilities has a
 fixed number of buckets per language, so it is small enough to send to every
-task; scoring looks up the n-grams a text has and adds their rows in numpy.
+task; scoring looks up the n-grams of many texts at once and adds their rows
+in numpy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -74,21 +76,51 @@ class Model:
         seen = table[:, :BUCKETS] + 0.5
         self.logs = np.log(seen / seen.sum(1, keepdims=True)).astype(np.float32)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its probability; ``und`` and 0 for a text
-        that is null or has no letter, or if nothing was learned."""
-        if not self.langs or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        total, n = np.zeros(len(self.langs)), 0
-        for piece in _pieces(text):
-            for found in grams(piece):
-                n += len(found)
-                total += [row[found].sum(dtype=np.float64) for row in self.logs]
-        # The prior is scaled too, or it would outweigh a long text in a rare language.
-        share = (self.prior + total) * min(1.0, EVIDENCE / max(n, 1))
-        share = np.exp(share - share.max())
-        best = int(np.argmax(share))
-        return self.langs[best], float(share[best] / share.sum())
+    def sums(self, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probabilities by piece and language, and n-grams by piece."""
+        sizes = np.array([len(p) for p in pieces])
+        starts, flat = np.cumsum(sizes) - sizes, np.concatenate(pieces)
+        total, n = np.zeros((len(pieces), len(self.langs))), np.zeros(len(pieces), np.int64)
+        for order, found in zip(ORDERS, grams(flat)):
+            inside = np.maximum(sizes - order + 1, 0)  # n-grams that do not run into the next piece
+            low = np.minimum(starts, len(found))
+            for lang, row in enumerate(self.logs):
+                upto = np.r_[0.0, np.cumsum(row[found], dtype=np.float64)]
+                total[:, lang] += upto[low + inside] - upto[low]
+            n += inside
+        return total, n
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Most likely language of each text and its probability; ``und`` and 0
+        for a text that is null or has no letter, or if nothing was learned.
+
+        The texts are scored together, ``CHUNK`` code points at a time.
+        """
+        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        able = [i for i, t in enumerate(texts) if self.langs and t and any(map(str.isalpha, t))]
+        total, n = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
+        owner: list[int] = []
+        together: list[np.ndarray] = []
+        size = 0
+        for i, piece in chain(((i, p) for i in able for p in _pieces(texts[i])), [(None, np.zeros(0, np.uint32))]):
+            if together and (i is None or size + len(piece) > CHUNK):
+                some, grams_ = self.sums(together)
+                np.add.at(total, owner, some)
+                np.add.at(n, owner, grams_)
+                owner, together, size = [], [], 0
+            if i is not None:
+                owner.append(i)
+                together.append(piece)
+                size += len(piece)
+        if able:
+            # The prior is scaled too, or it would outweigh a long text in a rare language.
+            share = (self.prior + total[able]) * np.minimum(1.0, EVIDENCE / np.maximum(n[able], 1))[:, None]
+            share = np.exp(share - share.max(1, keepdims=True))
+            best = share.argmax(1)
+            scores[able] = share.max(1) / share.sum(1)
+            for i, lang in zip(able, best):
+                names[i] = self.langs[lang]
+        return names, scores
 
 
 def train(labelled: DataFrame) -> Model:
@@ -104,7 +136,8 @@ def predictor(spark: SparkSession, model: Model):
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sent.value.predict(t) for t in text], columns=["lang_pred", "score"])
+        langs, scores = sent.value.predict(text.tolist())
+        return pd.DataFrame({"lang_pred": langs, "score": scores})
     return predict
 
 
