@@ -112,10 +112,10 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                           np.full(len(starts), doc), starts + (int(number[0]) << 32)))
         a, b, docs, places = map(np.concatenate, zip(*parts))
         # Windows that an earlier document here has are known to be repeated.
-        # They get hashes of their own, which no other window has, so that a
-        # passage of very many documents does not meet in one task.
+        # They are dealt out by document and place, so that a passage of very
+        # many documents does not meet in one task, nor does a very long text.
         repeated = first_and_last((a, b), docs)[0] < docs
-        yield pd.DataFrame({"a": np.where(repeated, docs, a), "b": np.where(repeated, -1, b).astype(np.int32),
+        yield pd.DataFrame({"a": np.where(repeated, docs * 65537 + (places >> 9), a), "b": np.where(repeated, -1, b).astype(np.int32),
                             "doc": docs, "place": places})
 
 
