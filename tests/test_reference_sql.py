@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import duck
 from tests.helpers import rows_of, sql_rows
 from tidemark.operators import quality
-from tidemark.plans import analytics, diagnostics, loads, observations
+from tidemark.plans import analytics, diagnostics, loads, market, observations
 
 PAIRS = [
     (observations.latest_prices, observations.LATEST_PRICES_SQL),
@@ -46,6 +46,9 @@ PAIRS = [
     (analytics.price_percentiles_daily, analytics.PRICE_PERCENTILES_DAILY_SQL),
     (analytics.stale_listings, analytics.STALE_LISTINGS_SQL),
     (analytics.price_outliers_robust, analytics.PRICE_OUTLIERS_ROBUST_SQL),
+    (market.real_discounts, market.REAL_DISCOUNTS_SQL),
+    (market.competitor_price_response, market.COMPETITOR_PRICE_RESPONSE_SQL),
+    (market.daily_price_panel, market.DAILY_PRICE_PANEL_SQL),
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (quality.check_price_range, quality.CHECK_PRICE_RANGE_SQL),
     (quality.check_accepted_platforms, quality.CHECK_ACCEPTED_PLATFORMS_SQL),

@@ -53,15 +53,16 @@ def price_ok(price: str = "sale_price"):
     return p.isNotNull() & ~F.isnan(p) & (p >= PRICE_MIN) & (p <= PRICE_MAX)
 
 
-def valid_rows(obs: DataFrame) -> DataFrame:
-    """Typed rows that pass every row-level rule, one per delivered row."""
+def valid_rows(obs: DataFrame, *more: str) -> DataFrame:
+    """Typed rows that pass every row-level rule, one per delivered row, with
+    the delivered columns ``more``."""
     k = keyed(obs)
     return (k.where(F.col("product_name").isNotNull()
                     & F.col(PLATFORM).isin(*ACCEPTED_PLATFORMS)
                     & price_ok()
                     & F.col("batch_time").isNotNull())
             .select(F.col("key").alias(KEY), PLATFORM,
-                    F.col("batch_time").alias(TS), "sale_price"))
+                    F.col("batch_time").alias(TS), "sale_price", *more))
 
 
 def valid(obs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import sql_text as S
+from tidemark.functions.times import parse_ingest_ts
 from tidemark.operators.incremental import TABLE_COLUMNS, upsert
 from tidemark.plans.analytics import intervals_of
 from tidemark.plans.loads import cleaned, replay
@@ -81,6 +82,40 @@ def withdraw_delivery_day(spark: SparkSession, root: str, day: dt.date | None =
         "left.product_name", "left.sale_price")
 
 
+# Failed days --------------------------------------------------------------------
+
+
+def time_of_file(file: str = "source_file"):
+    """The batch time in the name of a delivered file; NULL if it has none, or
+    none that exists."""
+    stamp = r"ecommerce_product_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)[_.]"
+    year, month, day, hour, minute, second = (F.regexp_extract(file, stamp, i) for i in range(1, 7))
+    return parse_ingest_ts(F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":"), minute, F.lit(":"), second))
+
+
+def recover_failed_days(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows whose batch time is missing or unreadable, with the time that their
+    file's name gives them.
+
+    Under ``out``, the corrected rows are written by delivery day, those that
+    stay unreadable are set aside, and the table is written that the load
+    schedule makes of the corrected rows, now that no day fails on a time.
+    """
+    out = out or work_dir(spark, "recovered_days")
+    obs = observations(spark, root)
+    judged = obs.select("*", parse_ingest_ts(TS).isNull().alias("_unread"), time_of_file().alias("batch_time"))
+    aside = F.col("_unread") & F.col("batch_time").isNull() & F.col(TS).isNotNull()
+    fixed = F.when(F.col("_unread") & F.col("batch_time").isNotNull(), F.col("batch_time").cast("string")).otherwise(F.col(TS))
+    judged.where(~aside).select(*(fixed.alias(c) if c == TS else c for c in obs.columns)).write.partitionBy("ingest_date").parquet(
+        os.path.join(out, "corrected"))
+    write_table(judged.where(aside).select(*obs.columns), os.path.join(out, "set_aside"))
+    runs = [(r.run_id, r.ingest_date) for r in read_table(spark, root, "load_schedule").collect()]
+    table, _ = replay(spark, read_table(spark, root, "current_prices"), cleaned(spark.read.parquet(os.path.join(out, "corrected"))),
+                      runs, os.path.join(out, "runs"), runs_per_commit=len(runs) or 1)
+    write_table(table, os.path.join(out, "prices"))
+    return judged.where("_unread").select("source_file", "line_no", "ingest_date", TS, "batch_time")
+
+
 # Price history ------------------------------------------------------------------
 
 
