@@ -7,7 +7,7 @@ import re
 
 from tests.conftest import duck
 from tidemark.functions import sql_text as S
-from tidemark.operators.similarity import title_clusters
+from tidemark.operators.similarity import connected_labels, title_clusters
 from tidemark.plans.matching import product_listing_clusters
 
 
@@ -132,3 +132,13 @@ def test_random_titles_match_brute_force_on_both_link_paths(spark):
         got = {bytes(r[0]): (bytes(r[1]), r[2])
                for r in title_clusters(df, max_signature_words=max_words).collect()}
         assert got == expected, max_words
+
+
+def test_connected_chain_and_star(spark):
+    edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
+    got = [tuple(r) for r in connected_labels(spark.createDataFrame(edges, "a long, b long")).collect()]
+    assert sorted(got) == [(i, 1) for i in range(1, 61)] + [(i, 100) for i in range(100, 140)]
+
+
+def test_no_links_have_no_labels(spark):
+    assert connected_labels(spark.createDataFrame([], "a long, b long")).isEmpty()

@@ -18,7 +18,7 @@ than ``max_signature_words`` words take the prefix-filtering path instead:
 words are ordered rarest first, two sets can only reach the threshold if
 they share a word among the first ``n - ceil(t * n) + 1`` of either, and
 each candidate pair is verified with exact integer arithmetic. Components
-are found in rounds over the links, checkpointed so the plan stays short.
+are found in rounds over the links, each written to files so the plan stays short.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import key_text
+from tidemark.sources.tables import written
 
 SPACES = "[ \t\n\f\r]"
 
@@ -132,8 +133,9 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     ones, to the smallest node it knows. Chains shrink by a factor each round,
     so the number of rounds grows with the logarithm of the longest chain. It
     ends once every node hangs on one label that hangs on no other.
+    Null ends and self links are ignored.
     """
-    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    now = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     while True:
         ends = now.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
             now.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
@@ -147,7 +149,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-        now = smaller.select("e.a", "e.b").where("a <> b").distinct().checkpoint()
+        now = written(smaller.select("e.a", "e.b").where("a <> b").distinct(), "edges")
 
 
 def title_clusters(titles: DataFrame, threshold: Fraction = Fraction(4, 5),
