@@ -1,12 +1,8 @@
-"""Connected components of an edge table, without collecting any of it."""
+"""Components of links between numbered nodes, within one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tidemark.llm.work import settle
 
 
 def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -26,31 +22,3 @@ def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
             if np.array_equal(jumped, root):
                 break
             root = jumped
-
-
-def connected(edges: DataFrame) -> DataFrame:
-    """``edges(a, b)`` of longs to ``(node, root)`` for every node in an edge;
-    ``root`` is the smallest node of its component.
-
-    Alternates two star steps, each an aggregation and a join on the node:
-    every node first hands its larger neighbours, then its smaller ones, to
-    the smallest node it knows. The number of rounds grows with the logarithm
-    of the longest chain. Null ends and self links are ignored.
-    """
-    now = settle(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                 .distinct(), "edges")
-    before = None
-    while True:
-        mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if mark == before or mark[0] == 0:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                now.select("b", "b").distinct())
-        before = mark
-        both = now.union(now.select("b", "a"))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
-        now = settle(small.select(F.explode(F.array(
-            F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.a", "e.b").where("a <> b").distinct(), "edges")

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected, merge_roots
+from tidemark.llm.components import merge_roots
 from tidemark.llm.work import documents, settle, text_key
+from tidemark.operators.similarity import connected_labels
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -135,9 +136,9 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     marked = settle(docs.select("doc_id", text_key().alias("text_key"),
                                 fingerprint_column(shingle)("text").alias("fingerprint")), "fingerprints")
     firsts = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-firsts")
-    roots = connected(fingerprint_links(firsts.select("fingerprint"), max_bits))
-    rooted = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    labels = connected_labels(fingerprint_links(firsts.select("fingerprint"), max_bits))
+    rooted = firsts.join(labels.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
