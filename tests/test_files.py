@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from tidemark.sources import files
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_snapshot, read_table, write_table
 
 # Made-up rows with values that CSV writers commonly damage.
 ROWS = [
@@ -127,3 +127,12 @@ def test_one_batch_reads_a_small_part_of_landed_rows(spark, small, scratch):
         wanted = rows.where(rows.ingest_timestamp_utc == batch)
         assert picked.count() == wanted.count()
         assert rows_scanned(picked) < landed.count() / 10
+
+
+def test_snapshot_holds_the_last_version_written(spark, scratch):
+    path = os.path.join(scratch, "prices")
+    write_table(spark.createDataFrame([(1, "a"), (2, None)], "k long, v string"), path)
+    write_table(spark.createDataFrame([(3, "c")], "k long, v string"), path)
+    assert [tuple(r) for r in read_snapshot(spark, path).collect()] == [(3, "c")]
+    write_table(spark.createDataFrame([], "k long, v string"), path)
+    assert read_snapshot(spark, path).columns == ["k", "v"] and read_snapshot(spark, path).isEmpty()
