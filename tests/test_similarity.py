@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pytest
+
 from tests.conftest import duck
 from tidemark.functions import sql_text as S
 from tidemark.operators.similarity import connected_labels, title_clusters
@@ -77,10 +79,15 @@ def test_listing_matches_agree_on_product_codes(spark, small):
     assert all(bytes(r["product_name_sha256"]) != bytes(r["match_sha256"]) for r in rows)
 
 
-def test_best_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("rare, most_common", [(50, 10), (3, 10), (3, 2)])
+def test_best_matches_equal_brute_force(spark, monkeypatch, rare, most_common):
     import math
     import random
+    from tidemark.plans import matching
     from tidemark.plans.matching import best_matches, word_vectors
+    # Low bounds send these few titles through the search by sets of common words, and by blocks.
+    monkeypatch.setattr(matching, "RARE", rare)
+    monkeypatch.setattr(matching, "MOST_COMMON", most_common)
     # Made-up titles: a few words are in most of them, many in one or two.
     rng = random.Random(11)
     vocab = [f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(400)]
