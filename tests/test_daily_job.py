@@ -52,3 +52,15 @@ def test_stream_keeps_files_that_come_later_the_same_day(spark, scratch):
     assert arrive(5.0, "2025-01-02 3:00:00") == [("old", 1.0), ("tea", 5.0)]
     assert arrive(4.0, "2025-01-02 15:00:00") == [("old", 1.0), ("tea", 4.0)]
     assert arrive(3.0, "2025-01-03 3:00:00", dt.date(2025, 1, 3)) == [("old", 1.0), ("tea", 3.0)]
+
+
+def test_stream_writes_the_table_once_for_many_batches(spark, scratch):
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "loads")
+    initial = spark.createDataFrame([(b"o", "old", 1.0, "ecommerce_01", dt.datetime(2025, 1, 1))], CURRENT_SCHEMA)
+    for day in range(2, 6):
+        row = [("Tea", float(day), f"2025-01-0{day} 3:00:00", "ecommerce_01", dt.date(2025, 1, day))]
+        spark.createDataFrame(row, jobs.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+    stream = jobs.file_stream(spark, feed, jobs.RAW_SCHEMA, max_files=1)
+    table = jobs.price_load_stream(spark, stream, initial, out, os.path.join(out, "checkpoint"))
+    assert sorted((r.product_name, r.sale_price) for r in table.collect()) == [("old", 1.0), ("tea", 5.0)]
+    assert len(os.listdir(os.path.join(out, "loads", "versions"))) == 1

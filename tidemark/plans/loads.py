@@ -209,7 +209,7 @@ def _record(run: RunResult, after, base: str | None, delta: str | None) -> dict:
 def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
            runs: Sequence[tuple[int, dt.date]], state: str, per_platform: bool = False,
            runs_per_commit: int = 1, compact_every: int | None = None,
-           stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
+           stop_after: int | None = None, compact_last: bool = True) -> tuple[DataFrame, DataFrame]:
     """Apply ``runs`` in run_id order to ``initial`` and return the final
     table and the journal of run outcomes.
 
@@ -222,7 +222,9 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
     'failed'), marks, delta and base version. A group's cost follows the size
     of its days, not of the table. The table is the base version merged with
     the deltas in run order; it is compacted into a new base once
-    ``compact_every`` deltas are pending, and at the end. Calling again with
+    ``compact_every`` deltas are pending, and at the end. Without
+    ``compact_last`` the deltas stay pending for a later call, and the table
+    returned is the last base. Calling again with
     the same ``state`` resumes after the last committed group, so no run is
     applied twice; ``stop_after`` stops after the group that reaches that
     many runs, to exercise restarts. Nothing is ever overwritten: every
@@ -270,7 +272,8 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
         finished = start + len(group)
         if stop_after is not None and finished >= stop_after and finished < len(plan):
             raise Stopped(f"stopped after run {group[-1].run_id}")
-    compact()
+    if compact_last:
+        compact()
     entries = _journal(spark, state)
     journal = spark.createDataFrame(
         [(e["run_id"], e["ingest_date"], e["outcome"], e["mark_before"], e["mark_after"])
