@@ -29,17 +29,25 @@ def seconds(time: str) -> Column:
 
 def daily_price_panel(spark: SparkSession, root: str) -> DataFrame:
     """One row per listing and day from its first batch to its last. Days
-    without a batch carry the latest price on."""
-    last = batch_prices(spark, root).groupBy(*PAIR, F.to_date(TS).alias("seen")).agg(
-        F.max(F.struct(F.col(TS).alias("t"), F.col("price").alias("p"))).alias("last"))
-    following = F.lead("seen").over(Window.partitionBy(*PAIR).orderBy("seen"))
-    filled = last.withColumn("until", F.coalesce(F.date_sub(following, 1), F.col("seen"))).select(
-        *PAIR, "seen", "last", F.explode(F.sequence("seen", "until")).alias("day"))
-    same_day = Window.partitionBy(KEY, "day")
-    a, b = (F.max(F.when(F.col(PLATFORM) == p, F.col("last.p"))).over(same_day) for p in (PLATFORM_A, PLATFORM_B))
-    return filled.select(*PAIR, "day", F.col("last.t").alias("batch_time"), F.col("last.p").alias("price"),
-                         (F.col("day") > F.col("seen")).alias("carried"),
-                         F.when(F.col(PLATFORM) == PLATFORM_A, b).otherwise(a).alias("other_price"))
+    without a batch carry the latest price on.
+
+    Both platforms' prices are put side by side before the days between are
+    filled in, so the filled series is neither sorted nor shuffled."""
+    batch = F.struct(F.col(TS).alias("t"), F.col("price").alias("p"))
+    seen = batch_prices(spark, root).groupBy(KEY, F.to_date(TS).alias("seen")).agg(
+        *(F.max(F.when(F.col(PLATFORM) == p, batch)).alias(c) for c, p in (("a", PLATFORM_A), ("b", PLATFORM_B))))
+    listing = Window.partitionBy(KEY)
+    series = listing.orderBy("seen")
+    steps = seen.select(
+        KEY, "seen", F.lead("seen").over(series).alias("following"), *(F.last(c, ignorenulls=True).over(series).alias(c) for c in "ab"),
+        *(F.max(F.when(F.col(c).isNotNull(), F.col("seen"))).over(listing).alias(f"{c}_end") for c in "ab"))
+    days = steps.select("*", F.explode(F.sequence("seen", F.coalesce(F.date_sub("following", 1), "seen"))).alias("day")).select(
+        KEY, "day", *(F.when(F.col("day") <= F.col(f"{c}_end"), F.col(c)).alias(c) for c in "ab"))
+    sides = F.array(F.struct(F.lit(PLATFORM_A).alias(PLATFORM), F.col("a").alias("last"), F.col("b.p").alias("other_price")),
+                    F.struct(F.lit(PLATFORM_B).alias(PLATFORM), F.col("b").alias("last"), F.col("a.p").alias("other_price")))
+    return days.select(KEY, "day", F.inline(F.filter(sides, lambda s: s.last.isNotNull()))).select(
+        *PAIR, "day", F.col("last.t").alias("batch_time"), F.col("last.p").alias("price"),
+        (F.col("day") > F.to_date("last.t")).alias("carried"), "other_price")
 
 
 def real_discounts(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
