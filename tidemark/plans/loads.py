@@ -23,6 +23,7 @@ import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -213,17 +214,16 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
     """Apply ``runs`` in run_id order to ``initial`` and return the final
     table and the journal of run outcomes.
 
-    Outcomes and marks follow from one per-day summary. Each run is committed
-    before the next starts; where that matters less than speed, runs can be
-    committed in groups of ``runs_per_commit``: the rows each loaded
-    run of the group keeps (tagged with its run_id) are written to one new
-    folder under ``state/deltas``, then one record under ``state/journal``
-    lists every run of the group with its outcome ('loaded', 'unchanged',
-    'failed'), marks, delta and base version. A group's cost follows the size
-    of its days, not of the table. The table is the base version merged with
-    the deltas in run order; it is compacted into a new base once
-    ``compact_every`` deltas are pending, and at the end. Without
-    ``compact_last`` the deltas stay pending for a later call, and the table
+    Outcomes and marks follow from one per-day summary, and so do the rows that
+    each loaded run keeps. They are written first, for all runs in one pass and
+    tagged with their run_id, to one new folder under ``state/deltas``. Then
+    the runs are committed in order, in groups of ``runs_per_commit``: a record
+    under ``state/journal`` lists every run of the group with its outcome
+    ('loaded', 'unchanged', 'failed'), marks, delta folder and base version.
+    Rows of runs without a record don't count. The table is the base version
+    merged with the committed rows in run order; it is compacted into a new
+    base once ``compact_every`` loaded runs are pending, and at the end. Without
+    ``compact_last`` they stay pending for a later call, and the table
     returned is the last base. Calling again with
     the same ``state`` resumes after the last committed group, so no run is
     applied twice; ``stop_after`` stops after the group that reaches that
@@ -240,35 +240,34 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
     todo = [r for r in runs if last_id is None or r[0] > last_id]
     stats = day_stats(rows, sorted({d for _, d in todo})) if todo else {}
     plan = plan_runs(todo, stats, mark)
-    # Runs of one group share their delta, so each delta is listed once.
-    pending = list(dict.fromkeys(e["delta"] for e in done if e["delta"] and e["base"] == base))
+    # Committed runs that the base lacks, with the folder of their rows.
+    pending = [(e["delta"], e["run_id"]) for e in done if e["delta"] and e["base"] == base]
 
     def compact():
         nonlocal base, base_df, pending
         if not pending:
             return
-        kept = spark.read.parquet(*pending).select("run_id", *TABLE_COLUMNS)
+        parts = [spark.read.parquet(path).where(F.col("run_id").isin([r for p, r in pending if p == path])).select("run_id", *TABLE_COLUMNS)
+                 for path in dict.fromkeys(p for p, _ in pending)]
+        kept = reduce(DataFrame.unionByName, parts)
         new_base = os.path.join(state, "versions", f"{len(pending)}_{attempt}_{uuid.uuid4().hex[:8]}")
         write_table(merge_runs(base_df, kept), new_base)
         base, base_df, pending = new_base, spark.read.parquet(new_base), []
 
+    delta = os.path.join(state, "deltas", f"runs_{plan[0].run_id}_{plan[-1].run_id}_{attempt}") if plan else None
+    if any(r.outcome == "loaded" for r in plan):
+        write_table(kept_rows(spark, rows, plan, per_platform), delta)
     step = max(1, runs_per_commit)
     for start in range(0, len(plan), step):
         group = plan[start:start + step]
-        loaded = [r for r in group if r.outcome == "loaded"]
-        delta = None
-        if loaded:
-            delta = os.path.join(state, "deltas",
-                                 f"runs_{group[0].run_id}_{group[-1].run_id}_{attempt}")
-            write_table(kept_rows(spark, rows, loaded, per_platform), delta)
+        loaded = [(delta, r.run_id) for r in group if r.outcome == "loaded"]
         records = [_record(r, stats[r.ingest_date][0] if r.outcome == "loaded" else r.mark_before,
                            base, delta if r.outcome == "loaded" else None) for r in group]
         write_marker(spark, os.path.join(state, "journal", f"runs_{group[-1].run_id:012d}.json"),
                      json.dumps({"runs": records}))
-        if delta:
-            pending.append(delta)
-            if compact_every and len(pending) >= compact_every:
-                compact()
+        pending += loaded
+        if compact_every and len(pending) >= compact_every:
+            compact()
         finished = start + len(group)
         if stop_after is not None and finished >= stop_after and finished < len(plan):
             raise Stopped(f"stopped after run {group[-1].run_id}")
