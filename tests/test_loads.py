@@ -116,7 +116,7 @@ def test_replay_matches_runs_one_by_one_and_resumes(spark, small, scratch):
     runs = [(i, d) for i, d in enumerate(days + [days[3], days[0]], start=1)]
     brute = _sequential(spark, initial, o, runs)
     table, journal = loads.replay(spark, initial, loads.cleaned(o), runs, os.path.join(scratch, "a"))
-    assert len(os.listdir(os.path.join(scratch, "a", "deltas"))) == 1  # all runs' rows come from one pass
+    assert len(os.listdir(os.path.join(scratch, "a", "deltas"))) == 1  # these runs' rows come from one pass
     cols = loads.TABLE_COLUMNS
     assert table.select(*cols).exceptAll(brute.select(*cols)).count() == 0
     assert brute.select(*cols).exceptAll(table.select(*cols)).count() == 0

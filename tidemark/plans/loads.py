@@ -44,6 +44,8 @@ from tidemark.sources.landing import land_records, landing_records, read_landed
 from tidemark.sources.tables import read_markers, read_table, write_marker, write_table, written
 
 DEFAULT_DAY = dt.date(2025, 1, 1)
+# Runs whose rows are found in one pass over the observations.
+RUNS_PER_PASS = 16
 
 
 class LoadFailed(RuntimeError):
@@ -215,8 +217,9 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
     table and the journal of run outcomes.
 
     Outcomes and marks follow from one per-day summary, and so do the rows that
-    each loaded run keeps. They are written first, for all runs in one pass and
-    tagged with their run_id, to one new folder under ``state/deltas``. Then
+    each loaded run keeps. They are written first, tagged with their run_id, to
+    new folders under ``state/deltas``. One pass over the rows serves
+    ``RUNS_PER_PASS`` runs: more would have a task sort more rows at once. Then
     the runs are committed in order, in groups of ``runs_per_commit``: a record
     under ``state/journal`` lists every run of the group with its outcome
     ('loaded', 'unchanged', 'failed'), marks, delta folder and base version.
@@ -254,15 +257,19 @@ def replay(spark: SparkSession, initial: DataFrame, rows: DataFrame,
         write_table(merge_runs(base_df, kept), new_base)
         base, base_df, pending = new_base, spark.read.parquet(new_base), []
 
-    delta = os.path.join(state, "deltas", f"runs_{plan[0].run_id}_{plan[-1].run_id}_{attempt}") if plan else None
-    if any(r.outcome == "loaded" for r in plan):
-        write_table(kept_rows(spark, rows, plan, per_platform), delta)
+    deltas = {}
+    for start in range(0, len(plan), RUNS_PER_PASS):
+        loads = [r for r in plan[start:start + RUNS_PER_PASS] if r.outcome == "loaded"]
+        if loads:
+            delta = os.path.join(state, "deltas", f"runs_{loads[0].run_id}_{loads[-1].run_id}_{attempt}")
+            write_table(kept_rows(spark, rows, loads, per_platform), delta)
+            deltas |= dict.fromkeys((r.run_id for r in loads), delta)
     step = max(1, runs_per_commit)
     for start in range(0, len(plan), step):
         group = plan[start:start + step]
-        loaded = [(delta, r.run_id) for r in group if r.outcome == "loaded"]
+        loaded = [(deltas[r.run_id], r.run_id) for r in group if r.outcome == "loaded"]
         records = [_record(r, stats[r.ingest_date][0] if r.outcome == "loaded" else r.mark_before,
-                           base, delta if r.outcome == "loaded" else None) for r in group]
+                           base, deltas.get(r.run_id)) for r in group]
         write_marker(spark, os.path.join(state, "journal", f"runs_{group[-1].run_id:012d}.json"),
                      json.dumps({"runs": records}))
         pending += loaded
