@@ -149,3 +149,7 @@ def test_connected_chain_and_star(spark):
 
 def test_no_links_have_no_labels(spark):
     assert connected_labels(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_titles_are_cleaned_once_and_not_per_delivered_row(spark, small):
+    assert not [f for f in product_listing_clusters(spark, small).inputFiles() if "price_observations" in f]
