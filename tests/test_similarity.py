@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import duck
 from tidemark.functions import sql_text as S
 from tidemark.operators.similarity import connected_labels, title_clusters
+from tidemark.plans.market import best_offers
 from tidemark.plans.matching import product_listing_clusters
 
 
@@ -152,4 +153,5 @@ def test_no_links_have_no_labels(spark):
 
 
 def test_titles_are_cleaned_once_and_not_per_delivered_row(spark, small):
-    assert not [f for f in product_listing_clusters(spark, small).inputFiles() if "price_observations" in f]
+    for offers in (product_listing_clusters(spark, small), best_offers(spark, small)):
+        assert not [f for f in offers.inputFiles() if "price_observations" in f]

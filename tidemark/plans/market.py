@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import sql_text as S
 from tidemark.functions.names import clean_name, product_key
+from tidemark.operators.similarity import title_clusters
 from tidemark.plans.analytics import (
     PLATFORM_A, PLATFORM_B, intervals_of, latest_batch_per_listing, price_changes_of)
-from tidemark.plans.matching import product_listing_clusters
+from tidemark.plans.matching import delivered_titles
 from tidemark.plans.observations import KEY, PAIR, PLATFORM, TS, batch_prices, observations, valid_rows
 from tidemark.sources.tables import written
 
@@ -86,12 +87,12 @@ def best_offers(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
     last = written(latest_batch_per_listing(batch_prices(spark, root)), "latest_offers")
     newest = F.to_date(last.agg(F.max("last.t")).scalar())
     current = last.where(F.datediff(newest, F.to_date("last.t")) <= days)
-    clusters = product_listing_clusters(spark, root).select(KEY, "cluster_id")
+    titles = delivered_titles(spark, root)
+    clusters = title_clusters(titles).select(KEY, "cluster_id")
     price = F.col("last.p")
     best = current.join(clusters, KEY).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n_offers"), F.min(price).alias("lowest_price"), F.max(price).alias("highest_price"),
         F.min(F.struct(price.alias("p"), KEY, PLATFORM, F.col("last.t").alias("offer_time"))).alias("best"))
-    titles = observations(spark, root).select("product_name").where("product_name is not null").distinct()
     names = titles.groupBy(product_key("product_name").alias(KEY)).agg(F.min(clean_name("product_name")).alias("product_name"))
     return best.select("cluster_id", "n_offers", "lowest_price", "highest_price", f"best.{KEY}", f"best.{PLATFORM}", "best.offer_time").join(
         names, KEY).select("cluster_id", "n_offers", "lowest_price", "highest_price", *PAIR, "offer_time", "product_name")
