@@ -88,6 +88,22 @@ def test_batches_open_only_the_parts_they_touch(spark, scratch):
     assert [(r.prev_price, r.price) for r in jobs.price_change_view(spark, out).collect()] == [(1.0, 2.0)]
 
 
+def test_batches_write_new_events_only_until_a_late_row_comes(spark, scratch):
+    files, out = os.path.join(scratch, "files"), os.path.join(scratch, "out")
+    schema = "product_name string, sale_price double, ingest_timestamp_utc string, ecommerce_name string"
+    written = []
+    for day, price in ((1, 1.0), (3, 3.0), (4, 4.0), (2, 3.0), (5, 5.0)):
+        rows = [(n, price, f"2025-01-0{day} 3:00:00", "ecommerce_01") for n in (["late"] if day == 2 else ["late", "steady"])]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(files)
+        jobs.price_change_stream(spark, jobs.file_stream(spark, files, spark.createDataFrame([], schema).schema), out,
+                                 os.path.join(scratch, "checkpoint"), buckets=4)
+        written.append(spark.read.schema(jobs.EVENT_SCHEMA).parquet(BatchLog(spark, out).entries()[-1]["outputs"]["events"]).count())
+    assert written == [0, 2, 2, 2, 2]
+    events = sorted((r.ingest_timestamp_utc.day, r.prev_price, r.price) for r in jobs.price_change_view(spark, out).collect())
+    # The late row of day 2 took the place of its listing's change on day 3.
+    assert events == [(2, 1.0, 3.0), (3, 1.0, 3.0), (4, 3.0, 4.0), (4, 3.0, 4.0), (5, 4.0, 5.0), (5, 4.0, 5.0)]
+
+
 def test_landing(spark, small, in_two_calls):
     out, _ = in_two_calls(lambda *a: jobs.validate_landing_stream(spark, *a), "feed_files", "file_path < 'ingest_date=2025-04-07'")
     want = landing.ingest_landing_files(spark, small)

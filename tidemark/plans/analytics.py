@@ -22,8 +22,8 @@ from tidemark.sources.tables import read_table, written
 PLATFORM_A, PLATFORM_B = "ecommerce_01", "ecommerce_02"
 
 
-def _series(bp: DataFrame) -> Window:
-    return Window.partitionBy(*PAIR).orderBy(TS)
+def _series(bp: DataFrame, *placed_by: str) -> Window:
+    return Window.partitionBy(*placed_by, *PAIR).orderBy(TS)
 
 
 def daily_price_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -38,9 +38,10 @@ def daily_price_summary(spark: SparkSession, root: str) -> DataFrame:
                  (F.sum("s") / F.sum("n")).alias("avg_price")))
 
 
-def price_changes_of(bp: DataFrame) -> DataFrame:
-    """Batches whose price differs from the listing's previous batch price."""
-    w = _series(bp)
+def price_changes_of(bp: DataFrame, *placed_by: str) -> DataFrame:
+    """Batches whose price differs from the listing's previous batch price.
+    Rows already dealt out by the columns ``placed_by`` are not shuffled."""
+    w = _series(bp, *placed_by)
     with_prev = bp.select(*PAIR, TS, "price",
                           F.lag(TS).over(w).alias("prev_time"),
                           F.lag("price").over(w).alias("prev_price"))

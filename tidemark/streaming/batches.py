@@ -54,6 +54,11 @@ class BatchLog:
         """Where committed batches wrote the ``parts`` of output ``name``."""
         return [os.path.join(e["outputs"][name], f"part={p}") for e in self.entries() for p in e["parts"][name] if p in parts]
 
+    def newest_paths(self, name: str, parts: set[str]) -> list[str]:
+        """Where each of the ``parts`` of output ``name`` was written last."""
+        last = {p: os.path.join(e["outputs"][name], f"part={p}") for e in self.entries() for p in e["parts"][name] if p in parts}
+        return list(last.values())
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Output ``name`` of every committed batch, with its ``batch_id``."""
         paths = [e["outputs"][name] for e in self.entries() if e["outputs"].get(name)]
