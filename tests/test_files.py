@@ -109,6 +109,17 @@ def test_columns_are_found_by_header(spark, scratch):
         files.read_csv_by_header(spark, os.path.join(scratch, "day", "*.csv"))
 
 
+def test_file_names_are_cut_without_a_pattern_search(spark, scratch):
+    os.makedirs(os.path.join(scratch, "ingest_date=2025-01-02"))
+    path = os.path.join(scratch, "ingest_date=2025-01-02", "a.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("product_name,sale_price,ingest_timestamp_utc,ecommerce_name\nTea,1,2025-01-02 3:00:00,e1\n")
+    for rows in (files.read_csv(spark, path), files.read_csv_by_header(spark, path)):
+        assert rows.first().source_file == "ingest_date=2025-01-02/a.csv"
+        # A search from every place in a long path takes longer than reading the row.
+        assert "regexp" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_scanned(df) -> int:
     """Rows that the scan handed on after skipping row groups and pages."""
     df._jdf.queryExecution().toRdd().count()

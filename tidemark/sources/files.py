@@ -38,7 +38,7 @@ _NEVER = "\u0000\u0001null\u0001\u0000"
 
 def _relative_file(col: Column) -> Column:
     """``ingest_date=.../name.csv``: the last folder and the file name."""
-    return F.regexp_extract(col, r"([^/]+/[^/]+)$", 1)
+    return F.substring_index(col, "/", -2)
 
 
 def external_csv(spark: SparkSession, name: str, path: str | Sequence[str],
