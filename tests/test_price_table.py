@@ -8,13 +8,14 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import types as T
 
 from tests.helpers import norm, rows_of
 from tests.test_daily_job import deliver, prices
 from tidemark.operators import quality
 from tidemark.operators.incremental import PAIR, TABLE_COLUMNS, upsert, upsert_bucketed
 from tidemark.plans import loads, price_table
-from tidemark.sources.named import replace_table
+from tidemark.sources.named import in_buckets, replace_table
 from tidemark.sources.tables import CURRENT_SCHEMA, read_table
 
 D1, D2 = dt.date(2025, 1, 2), dt.date(2025, 1, 3)
@@ -73,6 +74,27 @@ def test_large_upsert_does_not_shuffle_the_table(spark, small, name):
     assert rows_of(replace_table(merged, name, keys=PAIR, placed=True)) == rows_of(upsert(stored, source))
 
 
+def test_kept_rows_are_shuffled_once(spark, name):
+    time = dt.datetime(2025, 1, 1)
+    a, b = b"a" * 32, b"b" * 32
+    table = replace_table(spark.createDataFrame([(a, "tea", 1.0, "ecommerce_01", time)], CURRENT_SCHEMA), name, keys=PAIR, buckets=4)
+    rows = [(1, a, "tea", 2.0, "ecommerce_01", time), (2, a, "tea", 3.0, "ecommerce_01", time), (1, b, "pot", 4.0, None, time),
+            (2, b, "pot", 5.0, None, time), (1, None, None, 6.0, "ecommerce_01", time), (2, None, None, 7.0, "ecommerce_01", time)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with in_buckets(spark.createDataFrame(rows, T.StructType([T.StructField("run_id", T.LongType()), *CURRENT_SCHEMA])), PAIR, 4) as kept:
+            merged, changes = upsert_bucketed(table, loads.last_rows(kept)), price_table.table_changes(table, kept)
+            for df in (merged, changes):
+                assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.sale_price for r in merged.collect()) == [3.0, 4.0, 5.0, 6.0, 7.0]
+            assert sorted((r.run_id, r.change, r.sale_price) for r in changes.collect()) == [
+                (1, "added", 2.0), (1, "added", 4.0), (1, "added", 6.0), (1, "removed", 1.0),
+                (2, "added", 3.0), (2, "added", 5.0), (2, "added", 7.0), (2, "removed", 2.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def applied(table, changes):
     """``table`` after taking away and adding the changed rows, run by run."""
     rows = Counter(tuple(norm(r[c]) for c in TABLE_COLUMNS) for r in table.collect())

@@ -144,16 +144,19 @@ def kept_rows(spark: SparkSession, rows: DataFrame, plan: Sequence[RunResult],
                           tie_break=[lowest_price_first(), F.col("product_name")])
 
 
+def last_rows(kept: DataFrame) -> DataFrame:
+    """What several runs' kept rows leave in the table: each listing's row of
+    the last run that kept it. Rows with a NULL in the pair never match, so
+    every run's stay."""
+    loose = F.col("product_name_sha256").isNull() | F.col("ecommerce_name").isNull()
+    # A run keeps one row per key, so its number tells such rows apart.
+    return latest_per_key(kept.withColumn("_loose", F.when(loose, F.col("run_id"))), [*PAIR, "_loose"], "run_id").select(*TABLE_COLUMNS)
+
+
 def merge_runs(target: DataFrame, kept: DataFrame, merge=upsert) -> DataFrame:
     """The table after upserting the kept rows of several runs in run order,
-    by ``merge`` (``upsert_bucketed`` for a table stored in buckets).
-
-    A listing ends with the row of the last run that kept it; rows with a
-    NULL in the pair never match, so every one of them is appended.
-    """
-    has_pair = F.col("product_name_sha256").isNotNull() & F.col("ecommerce_name").isNotNull()
-    last = latest_per_key(kept.where(has_pair), PAIR, "run_id")
-    return merge(target, written(last.unionByName(kept.where(~has_pair)).select(*TABLE_COLUMNS), "kept_rows"))
+    by ``merge`` (``upsert_bucketed`` for a table stored in buckets)."""
+    return merge(target, written(last_rows(kept), "kept_rows"))
 
 
 def apply_runs(spark: SparkSession, target: DataFrame, rows: DataFrame,

@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 from tidemark.operators.incremental import PAIR, TABLE_COLUMNS, upsert_bucketed
 from tidemark.operators.quality import watched, watched_report
 from tidemark.plans.loads import (
-    Stopped, _journal, _record, cleaned, day_stats, kept_rows, load_initial, merge_runs, plan_runs, run_incremental,
+    Stopped, _journal, _record, cleaned, day_stats, kept_rows, last_rows, load_initial, plan_runs, run_incremental,
     table_mark)
 from tidemark.session import work_dir
 from tidemark.sources.files import external_csv, partition_folder
-from tidemark.sources.named import BUCKETS, layout, point_to, replace_table, write_version
-from tidemark.sources.tables import CURRENT_SCHEMA, read_table, write_marker, write_table, written
+from tidemark.sources.named import BUCKETS, in_buckets, layout, point_to, replace_table, write_version
+from tidemark.sources.tables import CURRENT_SCHEMA, read_table, write_marker, write_table
 
 CHANGE_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("change", T.StringType()), *CURRENT_SCHEMA])
 
@@ -96,10 +96,11 @@ def publish_runs(spark: SparkSession, name: str, rows: DataFrame, runs: Sequence
         version = target.select("_metadata.file_path").first()
         version = os.path.dirname(version[0]) if version else None
         if any(r.outcome == "loaded" for r in group):
-            kept = written(kept_rows(spark, rows, group), "kept_rows")
             changes = os.path.join(state, "changes", f"runs_{group[0].run_id}_{group[-1].run_id}_{uuid.uuid4().hex[:8]}")
-            write_table(table_changes(target, kept), changes)
-            version = write_version(merge_runs(target, kept, upsert_bucketed), os.path.join(state, "versions"), *layout(spark, name), placed=True)
+            stored = layout(spark, name)
+            with in_buckets(kept_rows(spark, rows, group), *stored) as kept:
+                write_table(table_changes(target, kept), changes)
+                version = write_version(upsert_bucketed(target, last_rows(kept)), os.path.join(state, "versions"), *stored, placed=True)
         records = [_record(r, stats[r.ingest_date][0] if r.outcome == "loaded" else r.mark_before, version,
                            changes if r.outcome == "loaded" else None) for r in group]
         write_marker(spark, os.path.join(state, "journal", f"runs_{group[-1].run_id:012d}.json"), json.dumps({"runs": records}))

@@ -18,7 +18,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +82,20 @@ def point_to(spark: SparkSession, name: str, path: str, keys: Sequence[str] = ()
     return spark.table(name)
 
 
+@contextmanager
+def in_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """``df`` written once to a new work folder in ``buckets`` of ``keys``, as
+    a table with a passing name. Several joins and aggregations by these
+    columns, with each other and with a table in the same buckets, then share
+    this one shuffle. Use the rows inside the ``with`` block only."""
+    spark, name = df.sparkSession, f"rows_{uuid.uuid4().hex}"
+    path = write_version(df, work_dir(spark, "rows_in_buckets"), keys, buckets)
+    try:
+        yield point_to(spark, name, path, keys)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def replace_table(df: DataFrame, name: str, folder: str | None = None, keys: Sequence[str] = (),
                   buckets: int = BUCKETS, placed: bool = False) -> DataFrame:
     """Make ``df`` the content of table ``name``. ``df`` may read that table.
