@@ -52,6 +52,16 @@ def test_dedup_forgets_old_keys(spark, scratch):
     assert max(held) <= 8 and held[-1] == held[-2] == held[-3]
 
 
+def test_seen_keys_lie_on_disk(spark, scratch):
+    files, checkpoint = os.path.join(scratch, "files"), os.path.join(scratch, "checkpoint")
+    spark.sql("select 'Tea' product_name, '2025-01-01 3:00:00' ingest_timestamp_utc, 'ecommerce_01' ecommerce_name, 1d sale_price").write.parquet(files)
+    jobs.dedup_stream(jobs.file_stream(spark, files, spark.read.parquet(files).schema), os.path.join(scratch, "out"), checkpoint)
+    assert spark.read.parquet(os.path.join(scratch, "out")).count() == 1
+    state = {os.path.splitext(name)[1] for _, _, names in os.walk(os.path.join(checkpoint, "state")) for name in names}
+    assert ".changelog" in state and ".delta" not in state
+    assert all(spark.conf.get(k, None) is None for k in jobs.STATE_ON_DISK)
+
+
 def test_volume(spark, small, in_two_calls):
     out, _ = in_two_calls(lambda *a: jobs.volume_stream(spark, *a))
     want = analytics.batch_volume_monitor(spark, small)
